@@ -43,3 +43,13 @@ def amt_vnd() -> Column:
 def open_amount() -> Column:
     """What is still owed: ``amount - coalesce(paid_amount, 0)``."""
     return F.col("amount") - F.coalesce(F.col("paid_amount"), F.lit(0).cast(MONEY))
+
+
+def exact(col: str | Column, scale: int = 10) -> Column:
+    """A double read as the decimal it prints as, for exact half-up rounding."""
+    return _c(col).try_cast(T.DecimalType(28, scale))
+
+
+def round_product(a: str | Column, b: str | Column, places: int) -> Column:
+    """``a * b`` rounded half up on the exact decimal product, as a double."""
+    return F.round(exact(a, 4) * exact(b, 10), places).cast("double")

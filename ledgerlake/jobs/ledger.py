@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import MONEY, amt_vnd, rounded
+from ledgerlake.functions.money import MONEY, amt_vnd, round_product
 from ledgerlake.jobs.silver import report_date
 from ledgerlake.operators import fx
 from ledgerlake.operators.cdc import current_rows, distinct_events, is_delete
-from ledgerlake.operators.conform import conform_headers, conform_lines
+from ledgerlake.operators.conform import conform_headers
 from ledgerlake.plans import gold as G
 from ledgerlake.plans import ledger as L
 from ledgerlake.plans import silver as S
@@ -77,7 +77,7 @@ def convert_lines_to_vnd(spark: SparkSession, folder: str) -> DataFrame:
     rates = fx.current_rates(read_table(spark, folder, "fx_api_rates"))
     j = fx.with_vnd_rate(lines.join(heads, "txn_id", "left"), rates)
     return j.select("gl_id", "currency", "rate", "amount",
-                    F.round(F.col("amount") * F.col("rate"), 2).alias("amount_vnd_calc"))
+                    round_product("amount", "rate", 2).alias("amount_vnd_calc"))
 
 
 def _revenue(spark, folder, as_of):
@@ -126,5 +126,3 @@ def approx_distinct_customers_per_month(spark: SparkSession, folder: str, as_of=
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double")
         .alias("approx_customers"))
 
-
-__all__ = ["conform_lines", "rounded"]

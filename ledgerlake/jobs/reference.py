@@ -185,6 +185,51 @@ FRAGMENTS["fx_current"] = """(SELECT currency, vnd_per_unit AS rate_vnd, CAST(sn
   QUALIFY row_number() OVER (PARTITION BY currency ORDER BY snapshot_at DESC) = 1)"""
 
 
+def _decoded_items(key: str, partner: str, extra: str, source: str) -> str:
+    return f"""(SELECT {key}, txn_id, {partner}, invoice_no, DATE '1970-01-01' + invoice_date AS invoice_date,
+    DATE '1970-01-01' + due_date AS due_date, DATE '1970-01-01' + cleared_date AS cleared_date,
+    CAST(amount AS DECIMAL(18,2)) AS amount, CAST(amount_vnd AS DECIMAL(18,2)) AS amount_vnd,
+    CAST(paid_amount AS DECIMAL(18,2)) AS paid_amount, overdue_days, status, currency, {extra},
+    strftime(DATE '1970-01-01' + invoice_date, '%Y-%m') AS invoice_month
+  FROM {source})"""
+
+
+# Current rows decoded (no row rules applied).
+FRAGMENTS["remaining_ar_dec"] = _decoded_items("ar_id", "customer_id", "sales_channel",
+                                               "$remaining_receivables")
+FRAGMENTS["remaining_ap_dec"] = _decoded_items("ap_id", "vendor_id", "vendor_type", "$remaining_payables")
+FRAGMENTS["distinct_null_key_headers"] = (
+    "(SELECT * FROM txn_header_changes WHERE txn_id IS NULL "
+    "QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset) = 1)")
+# Rows kept by silver and rows quarantined, per rule-checked table.
+FRAGMENTS["routing_counts"] = """(
+  SELECT 'transactions' AS table_name,
+    count(*) FILTER (WHERE txn_id IS NOT NULL AND (_is_deleted OR is_clean)) AS s,
+    count(*) FILTER (WHERE NOT (txn_id IS NOT NULL AND (_is_deleted OR is_clean))) AS q FROM $hdr_flagged
+  UNION ALL SELECT 'general_ledger',
+    count(*) FILTER (WHERE gl_id IS NOT NULL AND (_is_deleted OR is_clean)),
+    count(*) FILTER (WHERE NOT (gl_id IS NOT NULL AND (_is_deleted OR is_clean))) FROM $gl_flagged
+  UNION ALL SELECT 'accounts_receivable',
+    count(*) FILTER (WHERE ar_id IS NOT NULL AND (_is_deleted OR is_clean)),
+    count(*) FILTER (WHERE NOT (ar_id IS NOT NULL AND (_is_deleted OR is_clean))) FROM $ar_flagged
+  UNION ALL SELECT 'accounts_payable',
+    count(*) FILTER (WHERE ap_id IS NOT NULL AND (_is_deleted OR is_clean)),
+    count(*) FILTER (WHERE NOT (ap_id IS NOT NULL AND (_is_deleted OR is_clean))) FROM $ap_flagged)"""
+FRAGMENTS["error_rates"] = """(SELECT table_name, CAST(s AS BIGINT) AS silver_rows, CAST(q AS BIGINT) AS quarantine_rows,
+    CASE WHEN s + q = 0 THEN 0.0 ELSE q * 100.0 / (s + q) END AS error_rate_pct
+  FROM (SELECT * FROM $routing_counts UNION ALL SELECT 'TOTAL', sum(s), sum(q) FROM $routing_counts))"""
+FRAGMENTS["all_quarantine"] = """(
+  SELECT 'transactions' AS source_table, _error_type AS error_type, _error_column AS error_column FROM $quarantined_headers
+  UNION ALL SELECT 'general_ledger', _error_type, _error_column FROM $quarantined_lines
+  UNION ALL SELECT 'accounts_receivable', _error_type, _error_column FROM $quarantined_ar
+  UNION ALL SELECT 'accounts_payable', _error_type, _error_column FROM $quarantined_ap)"""
+FRAGMENTS["revenue_lines"] = """(SELECT l.txn_id, l.account_id, substr(l.account_id, 1, 4) AS product_line,
+    l.cost_center, l.customer_id, coalesce(l.amount_vnd, l.amount) AS amt, h.company_code, h.fiscal_year,
+    h.fiscal_period, h.posting_month
+  FROM $clean_lines l JOIN $posted_headers h ON l.txn_id = h.txn_id
+  WHERE l.account_id LIKE '511%' AND l.debit_credit = 'C' AND coalesce(l.amount_vnd, l.amount) > 0)"""
+
+
 def _expand(text: str, params: dict[str, str], depth: int = 0) -> str:
     if depth > 12:
         raise ValueError("fragment nesting too deep")

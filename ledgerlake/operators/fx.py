@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.epoch import as_timestamp
+from ledgerlake.functions.money import round_product
 
 # VND per USD assumed when a snapshot has no usable VND quote.
 DEFAULT_VND_PER_USD = 25000.0
@@ -80,8 +81,8 @@ def quote_records(snapshots: DataFrame) -> DataFrame:
         F.concat(F.lit("VND/"), F.col("currency")).alias("currency_pair"),
         F.col("currency").alias("quote_currency"),
         r.alias("vnd_per_unit"),
-        F.round(r * (1 - spread), 2).alias("bank_buying_rate"),
-        F.round(r * (1 + spread), 2).alias("bank_selling_rate"),
+        round_product(r, 1 - spread, 2).alias("bank_buying_rate"),
+        round_product(r, 1 + spread, 2).alias("bank_selling_rate"),
         sbv.alias("sbv_reference"),
         F.round((r / sbv - 1) * 100, 4).alias("deviation_pct"),
         F.date_format("snapshot_at", "yyyy-MM-dd").alias("rate_date"),

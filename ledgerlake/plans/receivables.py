@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounts import aging_bucket, term_days
-from ledgerlake.functions.money import MONEY, TOTAL, open_amount, pct, rounded
+from ledgerlake.functions.money import MONEY, TOTAL, open_amount, pct, round_product, rounded
 from ledgerlake.operators.windows import prior_running_sum
 
 def _zero():
@@ -172,7 +172,7 @@ def revaluation(items: DataFrame, rates: DataFrame) -> DataFrame:
     # One rate per quoted currency: a bounded broadcast.
     j = base.join(F.broadcast(rates.select("currency", "rate_vnd")), "currency")
     booked = F.round(F.col("remaining") * F.col("amount_vnd") / F.col("amount"), 0).cast("double")
-    revalued = F.round(F.col("remaining").cast("double") * F.col("rate_vnd"), 0)
+    revalued = round_product("remaining", "rate_vnd", 0)
     return j.select("ar_id", "currency", F.col("remaining").cast("double").alias("remaining"),
                     booked.alias("booked_vnd"), revalued.alias("revalued_vnd"),
                     (revalued - booked).alias("unrealised_gain"))
