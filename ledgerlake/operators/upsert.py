@@ -1,0 +1,71 @@
+"""Upserts with soft deletes, as a pure DataFrame function and a table writer.
+
+Rules for a key present in both the stored table and the incoming changes:
+a newer change replaces the row (reviving a deleted one); a newer delete keeps
+the stored values, marks the row deleted and advances its sequence; an older
+or equal change is ignored, which also makes replaying a batch harmless.
+Keys seen only in the changes are inserted, deletes included as tombstones.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerlake.sources.tables import exists
+
+SEQUENCE = ("_cdc_ts_ms", "kafka_offset", "kafka_partition")
+
+
+def _newer(new: Column, old: Column, seq: Sequence[str]) -> Column:
+    return F.struct(*[new[s] for s in seq]) > F.struct(*[old[s] for s in seq])
+
+
+def apply_changes(current: DataFrame, changes: DataFrame, key: str,
+                  seq: Sequence[str] = SEQUENCE, deleted: str = "_is_deleted") -> DataFrame:
+    """Merge one batch of accepted changes (one per key) into the current rows."""
+    cols = [c for c in current.columns if c != key]
+    old = current.select(key, F.struct(*cols).alias("_old"))
+    new = changes.select(key, F.struct(*[F.col(c) for c in cols]).alias("_new"))
+    j = old.join(new, key, "full")
+    o, n = F.col("_old"), F.col("_new")
+    tombstone = F.struct(*[(F.lit(True) if c == deleted else n[c] if c in seq else o[c]).alias(c)
+                           for c in cols])
+    chosen = (F.when(n.isNull(), o).when(o.isNull(), n)
+              .when(~_newer(n, o, seq), o)
+              .when(n[deleted], tombstone)
+              .otherwise(n))
+    return j.select(key, chosen.alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
+
+
+def upsert_table(spark: SparkSession, path: str, changes: DataFrame, key: str,
+                 partition_column: str | None, seq: Sequence[str] = SEQUENCE) -> None:
+    """Upsert ``changes`` into a Parquet table partitioned by ``partition_column``.
+
+    Only the partitions that hold a changed key now, or will hold it, are
+    rewritten.  They are found from a key-and-partition-only scan (so an
+    update that moves a row to another month is still matched), merged, cut
+    from their lineage with ``checkpoint()`` and written back with dynamic
+    partition overwrite.  Where the storage format supports ``MERGE INTO``
+    that statement does the same job in place.
+    """
+    if not exists(spark, path):
+        writer = changes.write.mode("overwrite")
+        (writer.partitionBy(partition_column) if partition_column else writer).parquet(path)
+        return
+    stored = spark.read.parquet(path)
+    if partition_column is None:
+        merged = apply_changes(stored.select(*changes.columns), changes, key, seq).checkpoint(eager=True)
+        merged.write.mode("overwrite").parquet(path)
+        return
+    keys = changes.select(key).distinct()
+    affected = (stored.select(key, partition_column).join(keys, key, "left_semi")
+                .select(partition_column)
+                .unionByName(changes.select(partition_column)).distinct())
+    touched = stored.join(affected, partition_column, "left_semi")
+    merged = apply_changes(touched.select(*changes.columns), changes.select(*changes.columns), key, seq)
+    merged = merged.checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_column).parquet(path))
