@@ -1,6 +1,6 @@
 """Upserts with soft deletes, as a pure DataFrame function and a table writer.
 
-Rules for a key present in both the stored table and the incoming changes:
+Rules for a key present in both the stored rows and the incoming changes:
 a newer change replaces the row (reviving a deleted one); a newer delete keeps
 the stored values, marks the row deleted and advances its sequence; an older
 or equal change is ignored, which also makes replaying a batch harmless.
@@ -11,10 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.tables import exists
 
 SEQUENCE = ("_cdc_ts_ms", "kafka_offset", "kafka_partition")
 
@@ -40,32 +39,29 @@ def apply_changes(current: DataFrame, changes: DataFrame, key: str,
     return j.select(key, chosen.alias("_row")).select(key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
-def upsert_table(spark: SparkSession, path: str, changes: DataFrame, key: str,
-                 partition_column: str | None, seq: Sequence[str] = SEQUENCE) -> None:
-    """Upsert ``changes`` into a Parquet table partitioned by ``partition_column``.
+def fold_changes(changes: DataFrame, key: str, seq: Sequence[str] = SEQUENCE,
+                 deleted: str = "_is_deleted") -> DataFrame:
+    """Current rows from any number of accepted-change batches at once.
 
-    Only the partitions that hold a changed key now, or will hold it, are
-    rewritten.  They are found from a key-and-partition-only scan (so an
-    update that moves a row to another month is still matched), merged, cut
-    from their lineage with ``checkpoint()`` and written back with dynamic
-    partition overwrite.  Where the storage format supports ``MERGE INTO``
-    that statement does the same job in place.
+    The newest change per key wins; when it is a delete, the row keeps the
+    values of the newest live change before it and only takes the delete's
+    sequence and flag.  The result does not depend on the order in which the
+    batches arrived, and folding a batch twice changes nothing.
     """
-    if not exists(spark, path):
-        writer = changes.write.mode("overwrite")
-        (writer.partitionBy(partition_column) if partition_column else writer).parquet(path)
-        return
-    stored = spark.read.parquet(path)
-    if partition_column is None:
-        merged = apply_changes(stored.select(*changes.columns), changes, key, seq).checkpoint(eager=True)
-        merged.write.mode("overwrite").parquet(path)
-        return
-    keys = changes.select(key).distinct()
-    affected = (stored.select(key, partition_column).join(keys, key, "left_semi")
-                .select(partition_column)
-                .unionByName(changes.select(partition_column)).distinct())
-    touched = stored.join(affected, partition_column, "left_semi")
-    merged = apply_changes(touched.select(*changes.columns), changes.select(*changes.columns), key, seq)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_column).parquet(path))
+    from ledgerlake.operators.cdc import latest_per_key
+    cols = [c for c in changes.columns if c != key]
+    newest = latest_per_key(changes, key, order=seq)
+    live = latest_per_key(changes.where(~F.col(deleted)), key, order=seq)
+    n = newest.select(key, F.struct(*cols).alias("_n"))
+    v = live.select(key, F.struct(*cols).alias("_v"))
+    j = n.join(v, key, "left")
+    keep_values = F.col(f"_n.{deleted}") & F.col("_v").isNotNull()
+    out = [F.when(keep_values & F.lit(c not in seq and c != deleted), F.col(f"_v.{c}"))
+           .otherwise(F.col(f"_n.{c}")).alias(c) for c in cols]
+    return j.select(key, *out).select(*changes.columns)
+
+
+def write_snapshot(current: DataFrame, path: str, partition_column: str | None) -> int:
+    """Write a fresh snapshot of current rows to a new path (never in place)."""
+    from ledgerlake.sources.sinks import write_table
+    return write_table(current, path, partition_column)

@@ -1,0 +1,60 @@
+"""Upserts with soft deletes: pure merge and the partition-scoped table writer."""
+
+from __future__ import annotations
+
+from ledgerlake.operators.upsert import apply_changes, fold_changes
+
+SCHEMA = "k string, v string, month string, _cdc_ts_ms bigint, kafka_offset bigint, kafka_partition int, _is_deleted boolean"
+
+
+def change(k, v, ts, deleted=False, month="2024-01", offset=None):
+    return (k, v, month, ts, offset if offset is not None else ts, 0, deleted)
+
+
+def merge(spark, current, batch):
+    cur = spark.createDataFrame(current, SCHEMA)
+    out = apply_changes(cur, spark.createDataFrame(batch, SCHEMA), "k")
+    return {r["k"]: (r["v"], r["_is_deleted"], r["_cdc_ts_ms"], r["month"]) for r in out.collect()}
+
+
+def test_insert_update_delete_revive(spark):
+    state = merge(spark, [], [change("a", "v1", 1)])
+    assert state["a"][:2] == ("v1", False)
+    state = merge(spark, [change("a", "v1", 1)], [change("a", "v2", 2)])
+    assert state["a"][:2] == ("v2", False)
+    state = merge(spark, [change("a", "v2", 2)], [change("a", "ignored", 3, deleted=True)])
+    assert state["a"] == ("v2", True, 3, "2024-01")
+    state = merge(spark, [("a", "v2", "2024-01", 3, 3, 0, True)], [change("a", "v4", 4)])
+    assert state["a"][:2] == ("v4", False)
+
+
+def test_delete_of_unseen_key_is_a_tombstone(spark):
+    assert merge(spark, [], [change("b", "x", 1, deleted=True)])["b"][:2] == ("x", True)
+
+
+def test_older_or_replayed_change_is_ignored(spark):
+    current = [change("a", "new", 5)]
+    assert merge(spark, current, [change("a", "old", 4)])["a"][0] == "new"
+    assert merge(spark, current, [change("a", "new", 5)])["a"] == ("new", False, 5, "2024-01")
+
+
+def fold(spark, batches):
+    log = spark.createDataFrame([row for b in batches for row in b], SCHEMA)
+    return {r["k"]: (r["v"], r["_is_deleted"], r["_cdc_ts_ms"], r["month"]) for r in fold_changes(log, "k").collect()}
+
+
+def test_fold_matches_batch_by_batch_merges(spark):
+    batches = [[change("a", "v1", 1), change("b", "w1", 1)],
+               [change("a", "v2", 2, month="2024-03"), change("b", "x", 3, deleted=True)],
+               [change("c", "gone", 4, deleted=True), change("a", "old", 0)]]
+    folded = fold(spark, batches)
+    state = {}
+    for b in batches:
+        current = [(k, v, m, ts, ts, 0, d) for k, (v, d, ts, m) in state.items()]
+        state = merge(spark, current, b)
+    assert folded == state
+    assert folded["a"] == ("v2", False, 2, "2024-03")
+    assert folded["b"] == ("w1", True, 3, "2024-01")
+    assert folded["c"] == ("gone", True, 4, "2024-01")
+    # Folding a batch twice (a replay) changes nothing.
+    assert fold(spark, [*batches, batches[1]]) == folded
