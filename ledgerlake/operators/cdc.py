@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EVENT_ID = ("kafka_partition", "kafka_offset")
@@ -38,41 +38,48 @@ def distinct_events(df: DataFrame, event_id: Sequence[str] = EVENT_ID) -> DataFr
     return df.dropDuplicates(list(event_id))
 
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str],
-                   order: Sequence[str] = VERSION_ORDER) -> DataFrame:
-    """The newest event of every non-NULL key, all columns kept.
-
-    Implemented as ``max(struct(order..., rest...))`` per key: a two-phase
-    aggregate whose map-side step reduces every key to one row per input
-    partition before the shuffle, so a hot key never lands whole on one task.
-    Repeated deliveries compare equal and collapse for free.
+def _top_one(df: DataFrame, keys: list[str], order: Sequence[str], newest: bool,
+             keep_null_events: bool) -> DataFrame:
+    if keep_null_events:
+        # NULL keys cannot be merged: each distinct message is its own group.
+        null_key = None
+        for k in keys:
+            cond = F.col(k).isNull()
+            null_key = cond if null_key is None else null_key | cond
+        parts = [F.col(k) for k in keys] + [F.when(null_key, F.col(c)) for c in EVENT_ID]
+        source = df
+    else:
+        parts = [F.col(k) for k in keys]
+        not_null = None
+        for k in keys:
+            cond = F.col(k).isNotNull()
+            not_null = cond if not_null is None else not_null & cond
+        source = df.where(not_null)
+    direction = [F.col(c).desc() if newest else F.col(c).asc() for c in order]
+    w = Window.partitionBy(*parts).orderBy(*direction)
+    return source.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str] = VERSION_ORDER,
+                   keep_null_events: bool = False) -> DataFrame:
+    """The newest event of every key, all columns kept.
+
+    A top-1 window: Spark plans it with a partial group limit before the
+    shuffle, so every map task forwards at most one row per key (a hot key
+    never lands whole on one task), and unused columns are pruned from the
+    scan.  Repeated deliveries compare equal, so either copy is the same row.
+    With ``keep_null_events`` events with a NULL key are kept too, one per
+    distinct message, in the same pass.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    not_null = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        not_null = cond if not_null is None else not_null & cond
-    latest = (df.where(not_null).groupBy(*keys)
-              .agg(F.max(packed).alias("_latest")))
-    return latest.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c)
-                           for c in df.columns])
+    return _top_one(df, keys, order, True, keep_null_events)
 
 
 def first_per_key(df: DataFrame, key: str | Sequence[str],
                   order: Sequence[str] = VERSION_ORDER) -> DataFrame:
     """The oldest event of every non-NULL key (its insert)."""
     keys = [key] if isinstance(key, str) else list(key)
-    rest = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
-    not_null = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        not_null = cond if not_null is None else not_null & cond
-    first = df.where(not_null).groupBy(*keys).agg(F.min(packed).alias("_first"))
-    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c)
-                          for c in df.columns])
+    return _top_one(df, keys, order, False, False)
 
 
 def current_rows(df: DataFrame, key: str | Sequence[str]) -> DataFrame:

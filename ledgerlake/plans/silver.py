@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.cdc import distinct_events, latest_per_key
+from ledgerlake.operators.cdc import latest_per_key
 from ledgerlake.operators.conform import (ACCOUNTS_PAYABLE, ACCOUNTS_RECEIVABLE,
                                           CUSTOMERS, GENERAL_LEDGER, TRANSACTIONS,
                                           VENDORS, TableSpec)
@@ -32,10 +32,7 @@ def load_time(now: dt.datetime | str | None) -> Column:
 
 def candidates(changes: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """Newest event per key plus every distinct NULL-key event, flagged."""
-    key = F.col(spec.key)
-    latest = latest_per_key(changes, spec.key)
-    orphans = distinct_events(changes.where(key.isNull()))
-    events = latest.unionByName(orphans)
+    events = latest_per_key(changes, spec.key, keep_null_events=True)
     flagged = flag(spec.conform(events), spec.rules(as_of))
     # Deletes are never validated.
     return flagged.withColumn(

@@ -89,7 +89,8 @@ def publish_records(rows: DataFrame, now=None) -> DataFrame:
             fields.append(F.col(c).alias(c))
     key = F.concat(F.coalesce(F.col("ma_cty"), F.lit("MISA")), F.lit("_"),
                    F.coalesce(strip_bom(F.col("so_chung_tu")), F.lit("")))
-    return rows.select(key.alias("kafka_key"), F.to_json(F.struct(*fields)).alias("value"))
+    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return rows.select(key.alias("kafka_key"), value.alias("value"))
 
 
 def parse_date(col: str) -> Column:
