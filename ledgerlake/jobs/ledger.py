@@ -126,3 +126,10 @@ def approx_distinct_customers_per_month(spark: SparkSession, folder: str, as_of=
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", lg_config_k)).cast("double")
         .alias("approx_customers"))
 
+
+
+def gl_period_balances(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Opening, movement and closing balance per account, company and period."""
+    lines = S.clean_lines(read_changes(spark, folder, "general_ledger"))
+    heads = S.posted_headers(read_changes(spark, folder, "transactions"), report_date(as_of))
+    return L.period_balances(lines, heads)

@@ -160,3 +160,24 @@ def account_rollup(chart: DataFrame, own: DataFrame, max_depth: int = 32) -> Dat
     return out.select("account_id", F.col("depth").cast("int").alias("depth"),
                       rounded(F.coalesce(F.col("own"), F.lit(0))).alias("own_net"),
                       rounded("rolled").alias("rolled_net"))
+
+
+def period_balances(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Opening, movement and closing balance per account, company and fiscal period.
+
+    Movements (debit minus credit in VND) are summed per period first; the
+    carry-forward window then runs over one row per period of an account.
+    """
+    signed = (F.when(F.col("debit_credit") == "D", amt_vnd())
+              .when(F.col("debit_credit") == "C", -amt_vnd()).otherwise(_zero()))
+    moves = (lines.select("txn_id", "account_id", signed.alias("amt"))
+             .join(headers.select("txn_id", "company_code", "fiscal_year", "fiscal_period"), "txn_id")
+             .groupBy("account_id", "company_code", "fiscal_year", "fiscal_period")
+             .agg(F.sum("amt").alias("movement")))
+    w = (Window.partitionBy("account_id", "company_code").orderBy("fiscal_year", "fiscal_period")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    opening = F.coalesce(F.sum("movement").over(w), _zero())
+    out = moves.withColumn("opening", opening)
+    return out.select("account_id", "company_code", "fiscal_year", "fiscal_period",
+                      rounded("opening").alias("opening_vnd"), rounded("movement").alias("movement_vnd"),
+                      rounded(F.col("opening") + F.col("movement")).alias("closing_vnd"))
