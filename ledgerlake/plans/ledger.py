@@ -67,15 +67,17 @@ def unmatched_references(lines: DataFrame, fk: str, column: str, parent: DataFra
                          parent_key: str, broadcast_parent: bool = False) -> DataFrame:
     """Lines whose non-NULL reference has no row in ``parent``.
 
-    Reference tables of bounded size (chart of accounts, cost centres) are
-    broadcast; growing ones are shuffled, with adaptive skew splitting for hot
-    references.
+    Distinct reference values are checked first (a map-side aggregate, so a
+    customer referenced by a third of all lines is one row), and only the
+    unmatched values are joined back to the lines.  Reference tables of
+    bounded size (chart of accounts, cost centres) are broadcast.
     """
     keys = parent.select(F.col(parent_key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
     if broadcast_parent:
         keys = F.broadcast(keys)
     refs = lines.where(F.col(column).isNotNull()).select("gl_id", F.col(column).alias("_ref"))
-    return (refs.join(keys, "_ref", "left_anti")
+    unmatched = refs.select("_ref").distinct().join(keys, "_ref", "left_anti")
+    return (refs.join(unmatched, "_ref", "left_semi")
             .select("gl_id", F.lit(fk).alias("fk"), F.col("_ref").alias("value")))
 
 

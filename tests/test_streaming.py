@@ -113,3 +113,7 @@ def test_refresh_from_bronze_tallies_every_topic(spark, small_folder, tmp_path,
         spark, small_folder, as_of=AS_OF, now=NOW, root=str(tmp_path)).collect()}
     assert len(tally) == 8 and all(r["status"] in ("done", "skipped") for r in tally.values())
     assert tally[table]["clean_rows"] + tally[table]["deleted_rows"] > 0
+    snapshot = tmp_path / "silver" / table
+    month = {"transactions": "posting_month", "general_ledger": "created_month"}[table]
+    versions = [v for v in os.listdir(snapshot) if v.startswith("version=")]
+    assert versions and any(d.startswith(f"{month}=") for d in os.listdir(snapshot / versions[0]))
