@@ -35,11 +35,16 @@ def revenue_by_product(lines: DataFrame, headers: DataFrame, now=None) -> DataFr
     """
     keys = ["product_line", "company_code", "cost_center", "fiscal_year",
             "fiscal_period", "posting_month"]
-    agg = revenue_lines(lines, headers).groupBy(*keys).agg(
-        F.sum("amt").alias("revenue"),
-        F.count(F.lit(1)).alias("num_line_items"),
-        F.countDistinct("txn_id").alias("num_transactions"),
-        F.avg("amt").alias("avg_amt"))
+    # Sum per document first: the join already clusters rows by txn_id, so this
+    # step needs no shuffle, and counting documents afterwards replaces a
+    # distinct count (which would shuffle the expanded rows once more).
+    per_doc = revenue_lines(lines, headers).groupBy(*keys, "txn_id").agg(
+        F.sum("amt").alias("doc_amt"), F.count(F.lit(1)).alias("doc_lines"))
+    agg = per_doc.groupBy(*keys).agg(
+        F.sum("doc_amt").alias("revenue"),
+        F.sum("doc_lines").alias("num_line_items"),
+        F.count(F.lit(1)).alias("num_transactions"))
+    agg = agg.withColumn("avg_amt", F.try_divide(F.col("revenue"), F.col("num_line_items")))
     return agg.select(
         "product_line", product_name("product_line").alias("product_name"),
         "company_code", "cost_center", "fiscal_year", "fiscal_period", "posting_month",
