@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.epoch import as_timestamp
 from ledgerlake.jobs.silver import report_date
 from ledgerlake.operators.conform import conform_headers
 from ledgerlake.plans.invoices import suspected_duplicates
@@ -28,9 +27,22 @@ def invoice_csv_ingest(spark: SparkSession, folder: str, now=None) -> DataFrame:
     return I.ingest(read_table(spark, folder, "invoice_csv"), now)
 
 
-def keyed_json_publish(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    """Each ingested invoice row as a keyed JSON message."""
-    return I.publish_records(read_table(spark, folder, "invoice_csv"), now)
+def keyed_json_publish(spark: SparkSession, folder: str, now=None, target: str | None = None,
+                       fmt: str = "json", **options) -> DataFrame:
+    """Publish each ingested invoice row as a keyed JSON message; return what was sent.
+
+    Messages go to ``target`` (a topic with ``fmt="kafka"``, else a folder;
+    by default a new folder under the checkpoint root) and are read back from
+    a file sink.
+    """
+    from ledgerlake.session import work_path
+    from ledgerlake.sources.sinks import write_messages
+    messages = I.publish_records(read_table(spark, folder, "invoice_csv"), now)
+    target = target or work_path(spark, "invoice-messages")
+    write_messages(messages, target, fmt, **options)
+    if fmt == "kafka":
+        return messages
+    return spark.read.schema("kafka_key string, value string").format(fmt).load(target)
 
 
 def suspected_duplicate_invoices(spark: SparkSession, folder: str, max_days: int = 3) -> DataFrame:
@@ -78,6 +90,3 @@ def table_preview(spark: SparkSession, folder: str, table: str = "gl_line_change
     if columns:
         df = df.select(*columns)
     return df.limit(n)
-
-
-__all__ = ["as_timestamp"]

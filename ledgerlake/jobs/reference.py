@@ -237,6 +237,11 @@ def _expand(text: str, params: dict[str, str], depth: int = 0) -> str:
     return out if "$" not in out.replace("$$", "") or out == text else _expand(out, params, depth + 1)
 
 
+def expand(text: str, params: dict[str, str]) -> str:
+    """Fill fragments and parameters into a SQL text."""
+    return _expand(text, params)
+
+
 def reference_sql(name: str, as_of: dt.date | str = None, now: dt.datetime | str = None,
                   **params) -> str:
     """The DuckDB statement of job ``name`` with its parameters filled in."""

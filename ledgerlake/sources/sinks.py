@@ -73,3 +73,17 @@ def timed(fn):
     start = time.perf_counter()
     result = fn()
     return result, time.perf_counter() - start
+
+
+def write_messages(messages: DataFrame, target: str, fmt: str = "json", **options) -> None:
+    """Write keyed messages (``kafka_key``, ``value``) to a topic or a file sink.
+
+    ``fmt="kafka"`` publishes to the topic named by ``target`` (the Kafka
+    connector and ``kafka.bootstrap.servers`` must be supplied); any file
+    format writes the messages as rows under the folder ``target``.
+    """
+    if fmt == "kafka":
+        (messages.select(F.col("kafka_key").alias("key"), "value").write.format("kafka")
+         .option("topic", target).options(**options).save())
+    else:
+        messages.write.mode("overwrite").format(fmt).options(**options).save(target)

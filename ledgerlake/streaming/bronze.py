@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.sources.bronze import ALL_TOPICS, BRONZE_COLUMNS, topic_name
+from ledgerlake.sources.bronze import ALL_TOPICS, topic_name
 
 LANDED_COLUMNS = ["topic", "kafka_key", "raw_payload", "kafka_partition", "kafka_offset",
                   "kafka_timestamp", "ingested_at"]
@@ -82,6 +82,3 @@ def read_landed(spark: SparkSession, root: str, topics=ALL_TOPICS) -> DataFrame:
             continue
         out = df if out is None else out.unionByName(df)
     return out
-
-
-__all__ = ["BRONZE_COLUMNS"]

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 import json
 import math
-import os
 from decimal import Decimal, InvalidOperation
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.jobs import feeds, ledger, models, ops, privacy, quality, receivables, refresh
-from ledgerlake.jobs.reference import reference_sql
+from ledgerlake.jobs.reference import expand
 from tests.conftest import duck_for
 
 AS_OF = "2026-12-31"
@@ -53,12 +51,8 @@ def test_keyed_json_round_trip(spark, folder):
 def test_approx_distinct_customers_within_bound(spark, folder):
     approx = {r["posting_month"]: r["approx_customers"]
               for r in ledger.approx_distinct_customers_per_month(spark, folder, as_of=AS_OF).collect()}
-    sql = reference_sql("top_customers_by_revenue", as_of=AS_OF, now=NOW)
     con = duck_for(folder)
-    exact_sql = sql.split("WITH rev AS")[0]  # fragments are expanded; reuse the revenue lines directly
-    del exact_sql
-    from ledgerlake.jobs.reference import FRAGMENTS, _expand
-    rev = _expand("$revenue_lines", {"as_of": f"DATE '{AS_OF}'", "now": f"TIMESTAMP '{NOW}'"})
+    rev = expand("$revenue_lines", {"as_of": f"DATE '{AS_OF}'", "now": f"TIMESTAMP '{NOW}'"})
     exact = dict(con.sql(f"SELECT posting_month, count(DISTINCT customer_id) FROM {rev} "
                          f"WHERE customer_id IS NOT NULL GROUP BY 1").fetchall())
     assert set(approx) == set(exact)
@@ -67,13 +61,11 @@ def test_approx_distinct_customers_within_bound(spark, folder):
             assert approx[month] == n
         else:
             assert abs(approx[month] - n) <= 0.05 * n
-    assert FRAGMENTS
 
 
 def test_days_to_pay_quantiles_rank_bound(spark, folder):
     out = {r["sales_channel"]: r for r in receivables.approx_days_to_pay_quantiles(spark, folder).collect()}
-    from ledgerlake.jobs.reference import _expand
-    items = _expand("$remaining_ar_dec", {})
+    items = expand("$remaining_ar_dec", {})
     con = duck_for(folder)
     rows = con.sql(f"SELECT sales_channel, cleared_date - invoice_date FROM {items} "
                    f"WHERE status = 'PAID' AND cleared_date IS NOT NULL").fetchall()
@@ -195,8 +187,3 @@ def test_invoice_files_read_with_bom(spark, tmp_path):
     r = rows[0]
     assert r["so_chung_tu"] == "BH1" and r["_file"] == "hoadon_01.csv" and r["dien_giai"] == 'Bán, hàng "A"'
     assert r["so_tien"] is None and r["thue_gtgt"] == Decimal("10.00")
-
-
-def test_duck_views_exist(folder):
-    con = duckdb.connect()
-    assert os.path.exists(f"{folder}/invoice_csv.parquet") and con is not None
