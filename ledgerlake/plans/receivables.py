@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounts import aging_bucket, term_days
 from ledgerlake.functions.money import MONEY, TOTAL, open_amount, pct, round_product, rounded
-from ledgerlake.operators.windows import prior_running_sum
+from ledgerlake.operators.windows import prefix_before
 
 def _zero():
     return F.lit(0).cast(TOTAL)
@@ -133,14 +133,14 @@ def settle(items: DataFrame, payments: DataFrame, key: str) -> DataFrame:
 def fifo_allocation(items: DataFrame, cash: DataFrame) -> DataFrame:
     """Allocate each customer's collected cash to its open items, oldest first.
 
-    The running total of earlier items' open amounts is computed per
-    (customer, invoice date) bucket so that a customer holding a large share
-    of all items is not sorted in a single task.
+    The running total of earlier items' open amounts is a range-partitioned
+    prefix sum, so a customer holding a large share of all items is spread
+    over many tasks instead of being sorted in one.
     """
     open_before = F.greatest(open_amount(), F.lit(0).cast(MONEY)).cast(TOTAL)
     base = (items.where(F.col("status") != "PAID")
             .select("ar_id", "customer_id", "invoice_date", open_before.alias("open_before")))
-    ordered = prior_running_sum(base, "customer_id", "invoice_date", "ar_id", "open_before", "_prior")
+    ordered = prefix_before(base, ["customer_id"], ["invoice_date", "ar_id"], "open_before", "_prior")
     j = ordered.join(cash, "customer_id", "left")
     p = F.coalesce(F.col("cash"), _zero())
     allocated = F.least(F.col("open_before"), F.greatest(p - F.col("_prior"), _zero())).cast(TOTAL)
