@@ -16,6 +16,17 @@ DEFAULT_CONF = {
 }
 
 
+# Starting points for a large cluster: many initial shuffle partitions that
+# adaptive execution coalesces to ~256 MB each, splits of skewed join
+# partitions, and 256 MB scan splits.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(app: str = "ledgerlake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Return a session with UTC time, adaptive execution and no web UI."""

@@ -37,11 +37,13 @@ def landing_frame(messages: DataFrame, topic: str, dedup_window: str = "1 day")
 
 
 def start_landing(messages: DataFrame, root: str, topics=ALL_TOPICS, trigger: str | None = "30 seconds",
-                  available_now: bool = False) -> dict[str, StreamingQuery]:
+                  available_now: bool = False, failures: dict | None = None) -> dict[str, StreamingQuery]:
     """Start one landing query per topic; returns the queries by topic.
 
     Tables go to ``root/bronze/<topic>`` and checkpoints to
-    ``root/checkpoints/bronze/<topic>``; restarting resumes from there.
+    ``root/checkpoints/bronze/<topic>``; restarting resumes from there.  A
+    topic whose query cannot start is recorded in ``failures`` and the
+    others still start.
     """
     queries = {}
     for t in topics:
@@ -53,9 +55,9 @@ def start_landing(messages: DataFrame, root: str, topics=ALL_TOPICS, trigger: st
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
         try:
             queries[t] = writer.start()
-        except Exception:
-            # A topic that cannot start is reported by its absence; the others run.
-            continue
+        except Exception as exc:
+            if failures is not None:
+                failures[t] = repr(exc)
     return queries
 
 
