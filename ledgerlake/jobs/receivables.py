@@ -155,3 +155,31 @@ def approx_days_to_pay_quantiles(spark: SparkSession, folder: str, accuracy: int
             .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
             .select("sales_channel", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                     F.col("q")[2].alias("p99")))
+
+
+def ap_subledger_reconciliation(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Payable balance per vendor: general ledger (account 331) against the open items."""
+    lines = current_rows(read_changes(spark, folder, "general_ledger"), "gl_id")
+    posted = S.posted_headers(read_changes(spark, folder, "transactions"), report_date(as_of))
+    amount = money("amount")
+    signed = F.when(F.col("debit_credit") == "C", amount).when(F.col("debit_credit") == "D", -amount)
+    ledger = (lines.where((F.col("account_id") == "331") & F.col("vendor_id").isNotNull())
+              .select("txn_id", "vendor_id", signed.alias("amt"))
+              .join(posted.select("txn_id"), "txn_id")
+              .groupBy("vendor_id").agg(F.sum("amt").alias("ledger_balance")))
+    items = _items(spark, folder, "accounts_payable").where(F.col("vendor_id").isNotNull())
+    sub = items.groupBy("vendor_id").agg(
+        F.sum(F.col("amount") - F.coalesce(F.col("paid_amount"), F.lit(0))).alias("subledger_balance"))
+    j = ledger.join(sub, "vendor_id", "full")
+    zero = F.lit(0).cast(TOTAL)
+    lb = F.coalesce(F.col("ledger_balance"), zero).cast(TOTAL)
+    sb = F.coalesce(F.col("subledger_balance"), zero).cast(TOTAL)
+    return j.select("vendor_id", lb.alias("ledger_balance"), sb.alias("subledger_balance"),
+                    (lb - sb).cast(TOTAL).alias("difference"))
+
+
+def unapplied_payments(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Posted customer (DZ) and vendor (KZ) payments that settle no single open item."""
+    ar = R.unapplied(_payments(spark, folder, "DZ", as_of), _items(spark, folder), "DZ")
+    ap = R.unapplied(_payments(spark, folder, "KZ", as_of), _items(spark, folder, "accounts_payable"), "KZ")
+    return ar.unionByName(ap)

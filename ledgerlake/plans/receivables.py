@@ -176,3 +176,20 @@ def revaluation(items: DataFrame, rates: DataFrame) -> DataFrame:
     return j.select("ar_id", "currency", F.col("remaining").cast("double").alias("remaining"),
                     booked.alias("booked_vnd"), revalued.alias("revalued_vnd"),
                     (revalued - booked).alias("unrealised_gain"))
+
+
+def unapplied(payments: DataFrame, items: DataFrame, doc_type: str) -> DataFrame:
+    """Payment documents whose reference settles no single current item.
+
+    ``NO_MATCHING_INVOICE`` when no item holds the referenced number,
+    ``AMBIGUOUS_INVOICE`` when several do.  Items are counted per invoice
+    number before the join, so the join side has one row per number.
+    """
+    holders = (items.where(F.col("invoice_no").isNotNull()).groupBy("invoice_no")
+               .agg(F.count(F.lit(1)).alias("_holders")))
+    j = payments.join(holders, payments["reference"] == holders["invoice_no"], "left")
+    reason = (F.when(F.col("_holders").isNull(), "NO_MATCHING_INVOICE")
+              .when(F.col("_holders") > 1, "AMBIGUOUS_INVOICE"))
+    return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("txn_id", F.lit(doc_type).alias("doc_type"), "reference", "posting_date",
+                    F.col("total_debit").alias("amount"), "reason"))
