@@ -84,7 +84,7 @@ def quote_records(snapshots: DataFrame) -> DataFrame:
         round_product(r, 1 - spread, 2).alias("bank_buying_rate"),
         round_product(r, 1 + spread, 2).alias("bank_selling_rate"),
         sbv.alias("sbv_reference"),
-        F.round((r / sbv - 1) * 100, 4).alias("deviation_pct"),
+        F.round((F.try_divide(r, sbv) - 1) * 100, 4).alias("deviation_pct"),
         F.date_format("snapshot_at", "yyyy-MM-dd").alias("rate_date"),
         F.date_format("snapshot_at", "HH:mm:ss").alias("rate_time"),
         F.year("snapshot_at").alias("fiscal_year"),

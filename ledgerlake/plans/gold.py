@@ -175,7 +175,7 @@ def dq_monitoring(quarantines: DataFrame) -> DataFrame:
                      F.col("_error_type").alias("error_type"),
                      F.col("_error_column").alias("error_column"),
                      F.to_date("_quarantined_at").alias("quarantine_date"),
-                     F.date_format("_quarantined_at", "yyyy-MM-dd HH:mm:ss").alias("quarantine_timestamp"))
+                     F.col("_quarantined_at").cast("string").alias("quarantine_timestamp"))
             .agg(F.count(F.lit(1)).alias("error_count")))
 
 
