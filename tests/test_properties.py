@@ -187,3 +187,15 @@ def test_invoice_files_read_with_bom(spark, tmp_path):
     r = rows[0]
     assert r["so_chung_tu"] == "BH1" and r["_file"] == "hoadon_01.csv" and r["dien_giai"] == 'Bán, hàng "A"'
     assert r["so_tien"] is None and r["thue_gtgt"] == Decimal("10.00")
+
+
+def test_batch_silver_refresh_writes_partitioned_tables(spark, folder, tmp_path):
+    from ledgerlake.jobs.silver import silver_transactions
+    root = str(tmp_path)
+    counts = {r["table_name"]: r for r in refresh.refresh_silver_tables(spark, folder, root, 1, as_of=AS_OF,
+                                                                        now=NOW).collect()}
+    assert counts["transactions"]["silver_rows"] == silver_transactions(spark, folder, as_of=AS_OF).count()
+    assert any(p.name.startswith("posting_month=") for p in (tmp_path / "silver" / "transactions" / "version=1").iterdir())
+    again = {r["table_name"]: r for r in refresh.refresh_silver_tables(spark, folder, root, 1, as_of=AS_OF,
+                                                                       now=NOW).collect()}
+    assert spark.read.parquet(f"{root}/quarantine/transactions").count() == again["transactions"]["quarantine_rows"]
