@@ -11,7 +11,7 @@ from ledgerlake.jobs.silver import RULE_CHECKED, all_quarantine, report_date
 from ledgerlake.operators.conform import SPECS
 from ledgerlake.plans import quality as Q
 from ledgerlake.plans import silver as S
-from ledgerlake.sources.tables import read_changes, read_table
+from ledgerlake.sources.tables import read_changes, read_changes_or_empty, read_table
 
 
 def routing_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -22,16 +22,7 @@ def routing_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     out = None
     for name in RULE_CHECKED:
         spec = SPECS[name]
-        try:
-            changes = read_changes(spark, folder, name)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-            row = spark.createDataFrame([(name, 0, 0)],
-                                        "table_name string, silver_rows bigint, quarantine_rows bigint")
-            out = row if out is None else out.unionByName(row)
-            continue
-        flagged = S.candidates(changes, spec, report_date(as_of))
+        flagged = S.candidates(read_changes_or_empty(spark, folder, name), spec, report_date(as_of))
         key = F.col(spec.key)
         kept = key.isNotNull() & (F.col("_is_deleted") | F.coalesce(F.col("dq_is_clean"), F.lit(False)))
         counts = flagged.agg(F.count_if(kept).alias("silver_rows"),

@@ -9,7 +9,7 @@ from ledgerlake.operators import fx
 from ledgerlake.operators.conform import SPECS
 from ledgerlake.plans import silver as S
 from ledgerlake.sources import budget as B
-from ledgerlake.sources.tables import read_changes, read_table
+from ledgerlake.sources.tables import read_changes, read_changes_or_empty, read_table
 
 
 def report_date(as_of=None):
@@ -70,7 +70,7 @@ def quarantine(spark: SparkSession, folder: str, source_table: str, as_of=None,
                now=None) -> DataFrame:
     """Rejected events of one rule-checked table, one ranked label each."""
     spec = SPECS[source_table]
-    q = S.quarantine_table(read_changes(spark, folder, source_table), spec,
+    q = S.quarantine_table(read_changes_or_empty(spark, folder, source_table), spec,
                            report_date(as_of), now)
     return q.select(*_QUARANTINE_COLUMNS[source_table], *S.QUARANTINE_META)
 

@@ -67,7 +67,7 @@ def _open_item_totals(items: DataFrame, partner: str, extra_keys: list[str]) ->
         F.max("overdue_days").alias("max_overdue_days"))
 
 
-def _aging_measures(rate_name: str) -> list:
+def _aging_measures() -> list:
     return [
         "num_invoices",
         rounded("outstanding").alias("total_outstanding_vnd"),
@@ -86,7 +86,7 @@ def ar_aging(receivables: DataFrame, customers: DataFrame, now=None) -> DataFram
     out = totals.join(dim, "customer_id", "left")
     return out.select(
         "customer_id", "customer_name", "customer_type", "sales_channel", "sales_region",
-        "province", "aging_bucket", "invoice_month", *_aging_measures("collection"),
+        "province", "aging_bucket", "invoice_month", *_aging_measures(),
         rounded("credit_limit").alias("credit_limit"),
         pct("paid", "invoiced").alias("collection_rate_pct"),
         load_time(now).alias("_gold_computed_at"))
@@ -99,7 +99,7 @@ def ap_aging(payables: DataFrame, vendors: DataFrame, now=None) -> DataFrame:
     out = totals.join(dim, "vendor_id", "left")
     return out.select(
         "vendor_id", "vendor_name", "vendor_type", "country", "aging_bucket",
-        "invoice_month", *_aging_measures("payment"),
+        "invoice_month", *_aging_measures(),
         pct("paid", "invoiced").alias("payment_rate_pct"),
         load_time(now).alias("_gold_computed_at"))
 

@@ -50,3 +50,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+POSITION_COLUMNS = "kafka_partition INT, kafka_offset BIGINT, kafka_timestamp TIMESTAMP_NTZ"
+
+
+def read_changes_or_empty(spark: SparkSession, folder: str, source_table: str) -> DataFrame:
+    """The change events of one table, or none when the table does not exist yet."""
+    from ledgerlake.operators.conform import CHANGE_METADATA, WIRE_SCHEMAS
+    schema = f"{WIRE_SCHEMAS[source_table]}, {CHANGE_METADATA}, {POSITION_COLUMNS}"
+    return read_or_empty(spark, table_path(folder, CHANGE_TABLES[source_table]), schema)

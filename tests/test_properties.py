@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
@@ -199,3 +200,12 @@ def test_batch_silver_refresh_writes_partitioned_tables(spark, folder, tmp_path)
     again = {r["table_name"]: r for r in refresh.refresh_silver_tables(spark, folder, root, 1, as_of=AS_OF,
                                                                        now=NOW).collect()}
     assert spark.read.parquet(f"{root}/quarantine/transactions").count() == again["transactions"]["quarantine_rows"]
+
+
+def test_missing_change_table_counts_as_empty(spark, small_folder, tmp_path):
+    for f in os.listdir(small_folder):
+        if f != "payable_changes.parquet":
+            os.symlink(os.path.join(small_folder, f), tmp_path / f)
+    rates = {r["table_name"]: r for r in quality.dq_error_rate(spark, str(tmp_path), as_of=AS_OF).collect()}
+    assert (rates["accounts_payable"]["silver_rows"], rates["accounts_payable"]["quarantine_rows"]) == (0, 0)
+    assert rates["TOTAL"]["silver_rows"] > 0
