@@ -78,15 +78,18 @@ def _meta() -> dict[str, Column]:
 
 
 def conform_headers(df: DataFrame) -> DataFrame:
+    posting = days_to_date("posting_date")
     return df.withColumns({
-        "posting_date": days_to_date("posting_date"),
+        "posting_date": posting,
         "document_date": days_to_date("document_date"),
         "entry_date": micros_to_ts("entry_date"),
         "exchange_rate": rate("exchange_rate"),
         "total_debit": money("total_debit"),
         "total_credit": money("total_credit"),
         "_updated_at": micros_to_ts("_updated_at"),
-    }).withColumns({"posting_month": month_key("posting_date"), **_meta()})
+        "posting_month": month_key(posting),
+        **_meta(),
+    })
 
 
 def header_rules(as_of) -> list[Rule]:
@@ -103,12 +106,15 @@ def header_rules(as_of) -> list[Rule]:
 
 
 def conform_lines(df: DataFrame) -> DataFrame:
+    created = micros_to_ts("created_at")
     return df.withColumns({
         "amount": money("amount"),
         "amount_vnd": money("amount_vnd"),
-        "created_at": micros_to_ts("created_at"),
+        "created_at": created,
         "_updated_at": micros_to_ts("_updated_at"),
-    }).withColumns({"created_month": month_key("created_at"), **_meta()})
+        "created_month": month_key(created),
+        **_meta(),
+    })
 
 
 def line_rules(as_of=None) -> list[Rule]:
@@ -122,22 +128,21 @@ def line_rules(as_of=None) -> list[Rule]:
 
 def conform_open_items(df: DataFrame) -> DataFrame:
     """Receivables and payables: dates, money, open balance and aging."""
-    df = df.withColumns({
-        "invoice_date": days_to_date("invoice_date"),
+    invoice, amount, amount_vnd = days_to_date("invoice_date"), money("amount"), money("amount_vnd")
+    paid = F.coalesce(money("paid_amount"), F.lit(0).cast(MONEY))
+    return df.withColumns({
+        "invoice_date": invoice,
         "due_date": days_to_date("due_date"),
         "cleared_date": days_to_date("cleared_date"),
-        "amount": money("amount"),
-        "amount_vnd": money("amount_vnd"),
+        "amount": amount,
+        "amount_vnd": amount_vnd,
         "paid_amount": money("paid_amount"),
         "created_at": micros_to_ts("created_at"),
         "updated_at": micros_to_ts("updated_at"),
-    })
-    paid = F.coalesce(F.col("paid_amount"), F.lit(0).cast(MONEY))
-    return df.withColumns({
-        "outstanding_amount": (F.col("amount") - paid).cast(MONEY),
-        "outstanding_vnd": (F.col("amount_vnd") - paid).cast(MONEY),
+        "outstanding_amount": (amount - paid).cast(MONEY),
+        "outstanding_vnd": (amount_vnd - paid).cast(MONEY),
         "aging_bucket": aging_bucket("overdue_days", "status"),
-        "invoice_month": month_key("invoice_date"),
+        "invoice_month": month_key(invoice),
         **_meta(),
     })
 

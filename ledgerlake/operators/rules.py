@@ -25,27 +25,30 @@ class Rule:
     error_column: str    # column blamed in the label
 
 
-def flag(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def flag(df: DataFrame, rules: Sequence[Rule], unchecked: Column | None = None) -> DataFrame:
     """Add one flag column per rule, ``dq_is_clean`` and the ranked label.
 
     ``rules`` are in rank order: the first true rule names ``_error_type`` and
-    ``_error_column``.  Without rules every row is clean.
+    ``_error_column``.  Without rules every row is clean.  Rows where
+    ``unchecked`` is true (deletes) get a NULL ``dq_is_clean``.  Everything is
+    added in one projection.
     """
     if not rules:
-        return df.withColumns({"dq_is_clean": F.lit(True),
-                               "_error_type": F.lit(None).cast("string"),
-                               "_error_column": F.lit(None).cast("string")})
-    flags = {r.flag: r.bad for r in rules}
-    df = df.withColumns(flags)
-    any_bad = None
-    for r in rules:
-        any_bad = F.col(r.flag) if any_bad is None else any_bad | F.col(r.flag)
-    clean = ~any_bad
-    error_type = F.coalesce(*[F.when(F.col(r.flag), F.lit(r.error_type)) for r in rules],
-                            F.when(clean.isNull(), F.lit(UNKNOWN)))
-    error_column = F.coalesce(*[F.when(F.col(r.flag), F.lit(r.error_column)) for r in rules])
-    return df.withColumns({"dq_is_clean": clean,
-                           "_error_type": error_type,
+        clean = F.lit(True)
+        error_type = error_column = F.lit(None).cast("string")
+        cols = {}
+    else:
+        any_bad = None
+        for r in rules:
+            any_bad = r.bad if any_bad is None else any_bad | r.bad
+        clean = ~any_bad
+        error_type = F.coalesce(*[F.when(r.bad, F.lit(r.error_type)) for r in rules],
+                                F.when(clean.isNull(), F.lit(UNKNOWN)))
+        error_column = F.coalesce(*[F.when(r.bad, F.lit(r.error_column)) for r in rules])
+        cols = {r.flag: r.bad for r in rules}
+    if unchecked is not None:
+        clean = F.when(unchecked, F.lit(None).cast("boolean")).otherwise(clean)
+    return df.withColumns({**cols, "dq_is_clean": clean, "_error_type": error_type,
                            "_error_column": error_column})
 
 

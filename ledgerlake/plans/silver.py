@@ -33,11 +33,8 @@ def load_time(now: dt.datetime | str | None) -> Column:
 def candidates(changes: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """Newest event per key plus every distinct NULL-key event, flagged."""
     events = latest_per_key(changes, spec.key, keep_null_events=True)
-    flagged = flag(spec.conform(events), spec.rules(as_of))
     # Deletes are never validated.
-    return flagged.withColumn(
-        "dq_is_clean", F.when(F.col("_is_deleted"), F.lit(None).cast("boolean"))
-        .otherwise(F.col("dq_is_clean")))
+    return flag(spec.conform(events), spec.rules(as_of), unchecked=F.col("_is_deleted"))
 
 
 def silver_from_candidates(flagged: DataFrame, spec: TableSpec) -> DataFrame:
