@@ -62,12 +62,13 @@ def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     vendors = current_rows(read_changes(spark, folder, "vendors"), "vendor_id")
     chart = read_table(spark, folder, "chart_of_accounts")
     centers = read_table(spark, folder, "cost_centers")
-    return (L.unmatched_references(lines, "txn_id", "txn_id", headers, "txn_id")
-            .unionByName(L.unmatched_references(lines, "account_id", "account_id", chart, "account_id", True))
-            .unionByName(L.unmatched_references(lines, "cost_center", "cost_center", centers,
-                                                "cost_center_id", True))
-            .unionByName(L.unmatched_references(lines, "customer_id", "customer_id", customers, "customer_id"))
-            .unionByName(L.unmatched_references(lines, "vendor_id", "vendor_id", vendors, "vendor_id")))
+    return L.unmatched_references(lines, {
+        "txn_id": ("txn_id", headers, "txn_id"),
+        "account_id": ("account_id", chart, "account_id"),
+        "cost_center": ("cost_center", centers, "cost_center_id"),
+        "customer_id": ("customer_id", customers, "customer_id"),
+        "vendor_id": ("vendor_id", vendors, "vendor_id"),
+    })
 
 
 def convert_lines_to_vnd(spark: SparkSession, folder: str) -> DataFrame:

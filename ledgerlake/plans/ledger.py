@@ -63,22 +63,26 @@ def domain_violations(headers: DataFrame, lines: DataFrame) -> DataFrame:
     return bad_period.unionByName(bad_side)
 
 
-def unmatched_references(lines: DataFrame, fk: str, column: str, parent: DataFrame,
-                         parent_key: str, broadcast_parent: bool = False) -> DataFrame:
-    """Lines whose non-NULL reference has no row in ``parent``.
-
-    Distinct reference values are checked first (a map-side aggregate, so a
-    customer referenced by a third of all lines is one row), and only the
-    unmatched values are joined back to the lines.  Reference tables of
-    bounded size (chart of accounts, cost centres) are broadcast.
+def unmatched_references(lines: DataFrame, references: dict) -> DataFrame:
+    """Lines whose non-NULL references have no row in their parent table.
+
+    ``references`` maps a reference name to ``(line column, parent table,
+    parent key)``.  Each line's references become (fk, value) rows in one
+    pass; distinct values (a map-side aggregate, so a customer referenced by
+    a third of all lines is one row) are checked against one tagged union of
+    parent keys, and only the unmatched values are joined back to the lines.
     """
-    keys = parent.select(F.col(parent_key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    if broadcast_parent:
-        keys = F.broadcast(keys)
-    refs = lines.where(F.col(column).isNotNull()).select("gl_id", F.col(column).alias("_ref"))
-    unmatched = refs.select("_ref").distinct().join(keys, "_ref", "left_anti")
-    return (refs.join(unmatched, "_ref", "left_semi")
-            .select("gl_id", F.lit(fk).alias("fk"), F.col("_ref").alias("value")))
+    refs = (lines.select("gl_id", F.explode(F.array(*[
+        F.struct(F.lit(fk).alias("fk"), F.col(col).alias("value"))
+        for fk, (col, _, _) in references.items()])).alias("r"))
+        .select("gl_id", "r.fk", "r.value").where(F.col("value").isNotNull()))
+    parents = None
+    for fk, (_, parent, key) in references.items():
+        keys = parent.select(F.lit(fk).alias("fk"), F.col(key).alias("value"))
+        parents = keys if parents is None else parents.unionByName(keys)
+    parents = parents.where(F.col("value").isNotNull()).distinct()
+    unmatched = refs.select("fk", "value").distinct().join(parents, ["fk", "value"], "left_anti")
+    return refs.join(unmatched, ["fk", "value"], "left_semi").select("gl_id", "fk", "value")
 
 
 def revenue_customers(rev: DataFrame) -> DataFrame:
