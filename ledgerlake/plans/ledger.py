@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import MONEY, TOTAL, amt_vnd, pct, rounded
+from ledgerlake.operators.joins import broadcast_if_small
 
 def _zero():
     return F.lit(0).cast(MONEY)
@@ -142,7 +143,7 @@ def account_rollup(chart: DataFrame, own: DataFrame, max_depth: int = 32) -> Dat
     accounts = chart.select("account_id", "parent_account")
     ids = accounts.select(F.col("account_id").alias("parent_account"), F.lit(True).alias("_known"))
     # Parents outside the chart make an account a top account.
-    links = (accounts.join(F.broadcast(ids), "parent_account", "left")
+    links = (accounts.join(broadcast_if_small(ids), "parent_account", "left")
              .select("account_id", F.when(F.col("_known"), F.col("parent_account")).alias("parent")))
     # (descendant, ancestor, distance) pairs, self included.
     pairs = links.select(F.col("account_id").alias("descendant"), F.col("account_id").alias("ancestor"),
@@ -151,7 +152,7 @@ def account_rollup(chart: DataFrame, own: DataFrame, max_depth: int = 32) -> Dat
     for _ in range(max_depth):
         step = (frontier.where(F.col("parent").isNotNull())
                 .select("descendant", F.col("parent").alias("ancestor"), (F.col("dist") + 1).alias("dist"))
-                .join(F.broadcast(links.withColumnRenamed("account_id", "ancestor")), "ancestor"))
+                .join(broadcast_if_small(links.withColumnRenamed("account_id", "ancestor")), "ancestor"))
         frontier = step
         pairs = pairs.unionByName(step)
         if step.where(F.col("parent").isNotNull()).limit(1).count() == 0:
