@@ -1,6 +1,8 @@
-"""Upserts with soft deletes, as a pure DataFrame function and a table writer.
+"""Upserts with soft deletes, as pure DataFrame functions.
 
-Rules for a key present in both the stored rows and the incoming changes:
+``apply_changes`` merges one batch into stored rows; ``fold_changes`` turns a
+whole log of accepted batches into current rows at once.  Rules for a key
+present in both the stored rows and the incoming changes:
 a newer change replaces the row (reviving a deleted one); a newer delete keeps
 the stored values, marks the row deleted and advances its sequence; an older
 or equal change is ignored, which also makes replaying a batch harmless.
@@ -14,7 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 SEQUENCE = ("_cdc_ts_ms", "kafka_offset", "kafka_partition")
 
 
