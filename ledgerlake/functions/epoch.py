@@ -35,3 +35,10 @@ def as_timestamp(col: str | Column) -> Column:
 def epoch_millis(col: str | Column) -> Column:
     """Milliseconds since the epoch of a timestamp."""
     return F.unix_millis(as_timestamp(col))
+
+
+def load_time(now=None) -> Column:
+    """The load timestamp: ``now`` when pinned (a datetime or text), else the current time."""
+    if now is None:
+        return F.current_timestamp()
+    return F.lit(now if isinstance(now, str) else now.isoformat(sep=" ")).cast("timestamp")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import TOTAL, money
+from ledgerlake.functions.money import TOTAL, amt_vnd, money, pct, rounded
 from ledgerlake.jobs.silver import report_date
 from ledgerlake.operators import fx
 from ledgerlake.operators.cdc import current_rows, first_per_key
@@ -134,8 +134,6 @@ def ar_subledger_reconciliation(spark: SparkSession, folder: str, as_of=None) ->
 
 def vendor_spend_by_type(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     """Monthly purchase spend by vendor type with each type's share of the month."""
-    from pyspark.sql import Window
-    from ledgerlake.functions.money import amt_vnd, pct, rounded
     ap = S.live(S.silver_payables(read_changes(spark, folder, "accounts_payable"), report_date(as_of)))
     per = ap.groupBy("invoice_month", "vendor_type").agg(
         F.count(F.lit(1)).alias("num_invoices"), F.sum(amt_vnd()).alias("spend"))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.accounts import (aging_bucket, flow_category, product_line,
                                            product_name)
 from ledgerlake.functions.money import MONEY, amt_vnd, pct, rounded
-from ledgerlake.plans.silver import live, load_time
+from ledgerlake.functions.epoch import load_time
+from ledgerlake.plans.silver import live
 
 
 def revenue_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -9,11 +9,10 @@ all quarantined (each distinct message once).
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.epoch import load_time
 from ledgerlake.operators.cdc import latest_per_key
 from ledgerlake.operators.conform import (ACCOUNTS_PAYABLE, ACCOUNTS_RECEIVABLE,
                                           CUSTOMERS, GENERAL_LEDGER, TRANSACTIONS,
@@ -23,13 +22,6 @@ from ledgerlake.operators.rules import flag, is_clean
 QUARANTINE_META = ["_error_type", "_error_column", "_source_table", "_quarantined_at"]
 
 
-def load_time(now: dt.datetime | str | None) -> Column:
-    """The load timestamp: ``now`` when pinned, else the current time."""
-    if now is None:
-        return F.current_timestamp()
-    return F.lit(now if isinstance(now, str) else now.isoformat(sep=" ")).cast("timestamp")
-
-
 def candidates(changes: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """Newest event per key plus every distinct NULL-key event, flagged."""
     events = latest_per_key(changes, spec.key, keep_null_events=True)

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from ledgerlake.functions.epoch import load_time
+
 # Columns of an invoice file, in file order.
 INVOICE_COLUMNS = ["so_chung_tu", "ngay_chung_tu", "ngay_hach_toan", "dien_giai", "ma_kh_ncc",
                    "ten_kh_ncc", "ma_tai_khoan_no", "ma_tai_khoan_co", "so_tien", "thue_gtgt",
@@ -50,7 +52,6 @@ def number(col: str) -> Column:
 
 def ingest(rows: DataFrame, now=None) -> DataFrame:
     """Typed invoice records with source, file and topic metadata."""
-    from ledgerlake.plans.silver import load_time
     cols = {c: (number(c) if c in NUMERIC else strip_bom(F.col(c)) if c == "so_chung_tu" else F.col(c))
             for c in INGESTED_COLUMNS if c in rows.columns}
     return rows.select(*[cols[c].alias(c) for c in INGESTED_COLUMNS if c in cols],
@@ -72,7 +73,6 @@ def publish_records(rows: DataFrame, now=None) -> DataFrame:
     The key is ``{company}_{document}`` (``MISA`` for a missing company, empty
     for a missing document number); the value holds every ingested field.
     """
-    from ledgerlake.plans.silver import load_time
     fields = []
     for c in INGESTED_COLUMNS:
         if c in NUMERIC:
