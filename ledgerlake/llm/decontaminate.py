@@ -219,14 +219,17 @@ def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
     matched = matched.withColumn("new", new).withColumn("passage", F.sum("new").over(order))
     passage = ["doc", "item", "passage"]
     value = F.explode_outer(F.arrays_zip("slots", "seen")).alias("slot")
-    return (matched.select(*passage, "at", "word", "windows", value)
-            .groupBy(*passage).agg(
-                F.min("word").alias("first_word"), (F.count_distinct("at") / F.first("windows")).alias("similarity"),
-                F.count_distinct("slot.slots", "slot.seen").alias("pairs"),
-                F.count_distinct("slot.slots").alias("theirs"), F.count_distinct("slot.seen").alias("ours"),
-                F.count_distinct(F.when(F.expr("slot.slots <> slot.seen"), F.col("slot.slots"))).alias("changed"))
-            .where((F.col("similarity") >= similarity) & (F.col("pairs") == F.col("theirs")) & (F.col("pairs") == F.col("ours")))
-            .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "first_word", "similarity", "changed"))
+    slots = F.filter(F.arrays_zip("slots", "seen"), lambda x: x.slots.isNotNull() & x.seen.isNotNull())
+    different = {"pairs": lambda x: x, "theirs": lambda x: x.slots, "ours": lambda x: x.seen}
+    return (matched.groupBy(*passage).agg(
+                F.min("word").alias("first_word"),
+                (F.size(F.collect_set("at")) / F.first("windows")).alias("similarity"),
+                F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+            .where(F.col("similarity") >= similarity)
+            .withColumns({name: F.size(F.array_distinct(F.transform("slots", part))) for name, part in different.items()})
+            .where("pairs = theirs AND pairs = ours")
+            .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "first_word", "similarity",
+                    F.size(F.filter("slots", lambda x: x.slots != x.seen)).alias("changed")))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
