@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.batches import stored, utf8
+from ledgerlake.llm.hashing import MIX, range_hashes
 from ledgerlake.sources.tables import read_table
 
 WINDOW = 5
@@ -41,12 +42,6 @@ _CLASS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = _LETTER
 _CLASS[48:58], _CLASS[37] = _DIGIT, _PERCENT
 _CHAR_BYTES = np.select([np.arange(256) < 192, np.arange(256) < 224, np.arange(256) < 240], [1, 2, 3], 4)
 _STOPS = np.isin(np.arange(256), list(b".!?:;|"))
-# Words are hashed as polynomials modulo 2**64, so that one running sum serves all words of a piece.
-_BASE = 0x9E3779B97F4A7C15
-_POWERS = np.multiply.accumulate(np.full(_PIECE + 1, _BASE, np.uint64))
-_INVERSES = np.multiply.accumulate(np.full(_PIECE + 1, pow(_BASE, -1, 1 << 64), np.uint64))
-_MIX = np.uint64(0xD6E8FEB86659FD93)
-
 
 @dataclass
 class Words:
@@ -83,17 +78,14 @@ def _scan(data: bytes) -> tuple[np.ndarray, ...]:
     change = kind[1:] != kind[:-1]
     starts = np.flatnonzero(np.r_[True, change] & (kind > 0))
     ends = np.flatnonzero(np.r_[change, True] & (kind > 0)) + 1
-    total = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((lower + np.uint64(1)) * _POWERS[:len(raw)], out=total[1:])
-    hashes = (total[ends] - total[starts]) * _INVERSES[starts]
     upper = np.r_[0, np.cumsum(raw != lower, dtype=np.int32)]
     first = np.minimum(starts + _CHAR_BYTES[raw[starts]], ends)
     title = (upper[starts] < upper[first]) & (upper[first] == upper[ends]) & (first < ends)
-    return starts, ends, (hashes ^ hashes >> np.uint64(32)) * _MIX, kind[starts], title, np.flatnonzero(_STOPS[raw])
+    return starts, ends, range_hashes(lower, starts, ends), kind[starts], title, np.flatnonzero(_STOPS[raw])
 
 
 _UNIT_HASHES = np.sort(np.concatenate([_scan(unit.encode())[2][:1] for unit in sorted(UNITS)]))
-_PLACEHOLDERS = np.array([0, 1, 2, 3], np.uint64) * _MIX
+_PLACEHOLDERS = np.array([0, 1, 2, 3], np.uint64) * MIX
 
 
 def template(data: bytes) -> Words:
@@ -128,7 +120,7 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of every run of ``width`` template words."""
     out = np.full(max(len(hashes) - width + 1, 0), width, np.uint64)
     for i in range(width):
-        out = (out ^ hashes[i:len(out) + i]) * _MIX
+        out = (out ^ hashes[i:len(out) + i]) * MIX
         out ^= out >> np.uint64(29)
     return out
 
