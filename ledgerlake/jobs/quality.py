@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,10 +84,10 @@ def freshness_check(spark: SparkSession, folder: str, now=None, watch=None) -> D
                 F.lit(limit).alias("limit_minutes")]
         try:
             df = read_table(spark, folder, table)
-            one = df.agg(*meta, Q.newest_time(df, column).alias("newest"), F.lit(True).alias("readable"))
-        except AnalysisException:
-            one = spark.range(1).select(*meta, F.lit(None).cast("timestamp").alias("newest"),
-                                        F.lit(False).alias("readable"))
+            newest, readable = df.agg(Q.newest_time(df, column).cast("timestamp").cast("string")).first()[0], True
+        except Exception:  # missing, damaged or without the column: all are reported as unreadable
+            newest, readable = None, False
+        one = spark.range(1).select(*meta, F.lit(newest).cast("timestamp").alias("newest"), F.lit(readable).alias("readable"))
         rows = one if rows is None else rows.unionByName(one)
     return Q.freshness(rows, now)
 

@@ -1,9 +1,9 @@
 """Continuous landing of every topic into its own append-only bronze table.
 
 One checkpointed query per topic, so a failing topic does not stop the
-others.  Payloads are stored unparsed; a redelivered message (same topic,
-partition and offset) lands once, deduplicated within the watermark window
-on the message timestamp.
+others.  Payloads are stored unparsed.  A redelivered message (same topic,
+partition and offset) lands once, however late it comes: each batch is compared
+with the landed rows of its own offset range.
 """
 
 from __future__ import annotations
@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.sources.bronze import ALL_TOPICS, topic_name
+from ledgerlake.sources.tables import exists
 
+MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 LANDED_COLUMNS = ["topic", "kafka_key", "raw_payload", "kafka_partition", "kafka_offset",
                   "kafka_timestamp", "ingested_at"]
 
@@ -26,14 +28,35 @@ def kafka_columns(raw: DataFrame) -> DataFrame:
                       F.col("timestamp").alias("kafka_timestamp"))
 
 
-def landing_frame(messages: DataFrame, topic: str, dedup_window: str = "1 day") -> DataFrame:
-    """One topic's messages, stamped with their landing time, redeliveries dropped."""
+def land_new(batch: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
+    """Write the rows of a batch that no earlier batch has landed; return them as stored.
+
+    Each batch has its own folder, which a replay replaces.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(keys)
+    if exists(spark, path):
+        low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        landed = (spark.read.parquet(path).where(F.col("batch_id") < batch_id)
+                  .where(F.col("kafka_offset").between(low, high)))
+        fresh = fresh.join(landed.select(*keys).distinct(), keys, "left_anti").select(*batch.columns)
+    target = f"{path}/batch_id={batch_id}"
+    fresh.write.mode("overwrite").parquet(target)
+    return spark.read.schema(batch.schema).parquet(target)
+
+
+def landing_frame(messages: DataFrame, topic: str) -> DataFrame:
+    """One topic's messages, stamped with their landing time."""
     one = messages.where(F.col("topic") == topic)
-    stamped = one.select(*[F.col(c) for c in LANDED_COLUMNS if c != "ingested_at" and c != "kafka_timestamp"],
-                         F.col("kafka_timestamp").cast("timestamp").alias("kafka_timestamp"),
-                         F.current_timestamp().alias("ingested_at"))
-    return (stamped.withWatermark("kafka_timestamp", dedup_window)
-            .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+    return one.select(*[F.col(c) for c in LANDED_COLUMNS if c != "ingested_at" and c != "kafka_timestamp"],
+                      F.col("kafka_timestamp").cast("timestamp").alias("kafka_timestamp"),
+                      F.current_timestamp().alias("ingested_at"))
+
+
+def _lander(path: str):
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_new(batch, path, batch_id, MESSAGE_KEY)
+    return land
 
 
 def start_landing(messages: DataFrame, root: str, topics=ALL_TOPICS, trigger: str | None = "30 seconds",
@@ -48,8 +71,8 @@ def start_landing(messages: DataFrame, root: str, topics=ALL_TOPICS, trigger: st
     queries = {}
     for t in topics:
         name = topic_name(t)
-        writer = (landing_frame(messages, name).writeStream.format("parquet").outputMode("append")
-                  .option("path", f"{root}/bronze/{t}")
+        writer = (landing_frame(messages, name).writeStream
+                  .foreachBatch(_lander(f"{root}/bronze/{t}"))
                   .option("checkpointLocation", f"{root}/checkpoints/bronze/{t}")
                   .queryName(f"bronze_{t}_{abs(hash(root)) % 10**8}"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)

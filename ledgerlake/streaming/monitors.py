@@ -1,8 +1,8 @@
-"""Live monitors: checkpointed streaming aggregations and a streaming rate table.
+"""Live monitors: counts over landed events and a streaming rate table.
 
-Aggregations keep their running state in the checkpoint and publish the
-complete result after every micro-batch (replacing the previous copy), so a
-restarted query continues counting without double counting.
+Every micro-batch lands its new events, stores their counts under the batch's
+number and publishes the sum over all batches, so a restarted query continues
+without double counting and late events are counted like others.
 """
 
 from __future__ import annotations
@@ -18,29 +18,11 @@ from ledgerlake.operators.conform import line_rules
 from ledgerlake.operators.rules import flag
 from ledgerlake.sources.bronze import parsed_payload
 from ledgerlake.sources.tables import exists
+from ledgerlake.streaming.bronze import MESSAGE_KEY, land_new
 
-DEDUP_WINDOW = "1 day"
-
-
-def _publish(path: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
-    return write
-
-
-def _start(frame: DataFrame, root: str, name: str, available_now: bool, trigger: str) -> StreamingQuery:
-    writer = (frame.writeStream.outputMode("complete").foreachBatch(_publish(f"{root}/{name}"))
-              .option("checkpointLocation", f"{root}/checkpoints/{name}"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
-def quarantine_counts_frame(lines: DataFrame) -> DataFrame:
-    """Rejected ledger-line events per error type and arrival hour (streaming)."""
-    events = (lines.withColumn("kafka_timestamp", as_timestamp("kafka_timestamp"))
-              .withWatermark("kafka_timestamp", DEDUP_WINDOW)
-              .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
-              .where(~is_delete()))
+def quarantine_counts(lines: DataFrame) -> DataFrame:
+    """Rejected ledger-line events per error type and arrival hour."""
+    events = lines.withColumn("kafka_timestamp", as_timestamp("kafka_timestamp")).where(~is_delete())
     typed = events.withColumn("amount", F.col("amount").try_cast("decimal(18,2)"))
     labelled = flag(typed, line_rules()).where(F.col("_error_type").isNotNull()
                                                 & (F.col("_error_type") != "UNKNOWN"))
@@ -49,13 +31,11 @@ def quarantine_counts_frame(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("error_count")))
 
 
-def topic_arrivals_frame(messages: DataFrame) -> DataFrame:
-    """Landed messages per topic and arrival hour with malformed, NULL-key and delay counts."""
+def topic_arrivals(messages: DataFrame) -> DataFrame:
+    """Messages per topic and arrival hour with malformed, NULL-key and delay counts."""
     _, malformed = parsed_payload()
     events = (messages.withColumn("kafka_timestamp", as_timestamp("kafka_timestamp"))
-              .withColumn("ingested_at", as_timestamp("ingested_at"))
-              .withWatermark("kafka_timestamp", DEDUP_WINDOW)
-              .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "kafka_offset"]))
+              .withColumn("ingested_at", as_timestamp("ingested_at")))
     delay = F.unix_millis("ingested_at") - F.unix_millis("kafka_timestamp")
     return (events.groupBy("topic", F.date_trunc("hour", "kafka_timestamp").alias("arrival_hour"))
             .agg(F.count(F.lit(1)).alias("messages"), F.count_if(malformed).alias("malformed"),
@@ -63,14 +43,32 @@ def topic_arrivals_frame(messages: DataFrame) -> DataFrame:
                  F.max(delay).alias("max_ingest_delay_ms")))
 
 
+def _start(events: DataFrame, root: str, name: str, keys: list[str], count, groups: list[str],
+           available_now: bool, trigger: str) -> StreamingQuery:
+    """Land each event once, count every batch's new events, and publish the sum of all batches."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        fresh = land_new(batch, f"{root}/landed/{name}", batch_id, keys)
+        partial = f"{root}/partial/{name}"
+        count(fresh).write.mode("overwrite").parquet(f"{partial}/batch_id={batch_id}")
+        parts = batch.sparkSession.read.parquet(partial).drop("batch_id")
+        measures = [(F.max if c.startswith("max_") else F.sum)(c).alias(c) for c in parts.columns if c not in groups]
+        parts.groupBy(*groups).agg(*measures).write.mode("overwrite").parquet(f"{root}/{name}")
+
+    writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoints/{name}")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def start_quarantine_counts(lines: DataFrame, root: str, available_now: bool = True,
                             trigger: str = "1 minute") -> StreamingQuery:
-    return _start(quarantine_counts_frame(lines), root, "quarantine_counts", available_now, trigger)
+    return _start(lines, root, "quarantine_counts", ["kafka_partition", "kafka_offset"], quarantine_counts,
+                  ["arrival_hour", "error_type"], available_now, trigger)
 
 
 def start_topic_arrivals(messages: DataFrame, root: str, available_now: bool = True,
                          trigger: str = "1 minute") -> StreamingQuery:
-    return _start(topic_arrivals_frame(messages), root, "topic_arrivals", available_now, trigger)
+    return _start(messages, root, "topic_arrivals", MESSAGE_KEY, topic_arrivals, ["topic", "arrival_hour"],
+                  available_now, trigger)
 
 
 RATES_SCHEMA = "currency string, rate_vnd double, effective_date date, fetched_at timestamp"
@@ -111,9 +109,10 @@ def _merge_rates(spark: SparkSession, root: str):
         prev_version = _latest_version(spark, current_path, below=batch_id)
         previous = (spark.read.schema(RATES_SCHEMA).parquet(f"{current_path}/version={prev_version}")
                     if prev_version is not None else spark.createDataFrame([], RATES_SCHEMA))
-        both = previous.unionByName(fresh)
+        # A snapshot's rate computed anew, from more of its rows, replaces the one before.
+        both = previous.withColumn("anew", F.lit(0)).unionByName(fresh.withColumn("anew", F.lit(1)))
         latest = both.groupBy("currency").agg(
-            F.max(F.struct("fetched_at", "rate_vnd", "effective_date")).alias("l"))
+            F.max(F.struct("fetched_at", "anew", "rate_vnd", "effective_date")).alias("l"))
         out = latest.select("currency", F.col("l.rate_vnd").alias("rate_vnd"),
                             F.col("l.effective_date").alias("effective_date"),
                             F.col("l.fetched_at").alias("fetched_at"))
