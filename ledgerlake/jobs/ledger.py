@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import MONEY, amt_vnd, round_product
+from ledgerlake.functions.money import MONEY, amt_vnd, money, round_product
 from ledgerlake.jobs.silver import report_date
 from ledgerlake.operators import fx
 from ledgerlake.operators.cdc import current_rows, distinct_events, is_delete
@@ -130,7 +130,12 @@ def approx_distinct_customers_per_month(spark: SparkSession, folder: str, as_of=
 
 
 def gl_period_balances(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Opening, movement and closing balance per account, company and period."""
-    lines = S.clean_lines(read_changes(spark, folder, "general_ledger"))
+    """Opening, movement and closing balance per account, company and period.
+
+    All current lines count, since balance-sheet lines carry no cost centre and
+    would fail the rules for silver.
+    """
+    lines = (current_rows(read_changes(spark, folder, "general_ledger"), "gl_id")
+             .withColumns({"amount": money("amount"), "amount_vnd": money("amount_vnd")}))
     heads = S.posted_headers(read_changes(spark, folder, "transactions"), report_date(as_of))
     return L.period_balances(lines, heads)

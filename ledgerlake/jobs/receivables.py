@@ -56,6 +56,11 @@ def invoice_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     return R.insert_if_absent(inserts.withColumn("amount", money("amount")))
 
 
+def oldest_open_payables(spark: SparkSession, folder: str, k: int = 500) -> DataFrame:
+    """The k open or partly paid payables due first, for the next payment run."""
+    return R.oldest_open(_items(spark, folder, "accounts_payable"), k, "ap_id", "vendor_id", "currency")
+
+
 def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly invoiced, paid and outstanding per customer with running balance."""
     return R.customer_statement(_items(spark, folder))
@@ -72,9 +77,9 @@ def days_sales_outstanding(spark: SparkSession, folder: str, as_of=None) -> Data
 
 
 def _payments(spark, folder, doc_type, as_of):
+    """Posted payment documents of a type; those without a reference are among them."""
     h = _headers(spark, folder)
-    return h.where((F.col("doc_type") == doc_type) & (F.col("status") == "POSTED")
-                   & F.col("reference").isNotNull() & F.col("total_debit").isNotNull()
+    return h.where((F.col("doc_type") == doc_type) & (F.col("status") == "POSTED") & F.col("total_debit").isNotNull()
                    & (F.col("total_debit") > 0) & (F.col("posting_date") <= F.lit(str(report_date(as_of))).cast("date")))
 
 

@@ -4,7 +4,7 @@ SELECT p.txn_id, 'DZ' AS doc_type, p.reference, DATE '1970-01-01' + p.posting_da
 FROM $remaining_headers p
 LEFT JOIN (SELECT invoice_no, count(*) AS n FROM $remaining_ar_dec WHERE invoice_no IS NOT NULL GROUP BY 1) h
   ON p.reference = h.invoice_no
-WHERE p.doc_type = 'DZ' AND p.status = 'POSTED' AND p.reference IS NOT NULL AND p.total_debit IS NOT NULL
+WHERE p.doc_type = 'DZ' AND p.status = 'POSTED' AND p.total_debit IS NOT NULL
   AND CAST(p.total_debit AS DECIMAL(18,2)) > 0 AND DATE '1970-01-01' + p.posting_date <= $as_of
   AND (h.n IS NULL OR h.n > 1)
 UNION ALL
@@ -14,6 +14,6 @@ SELECT p.txn_id, 'KZ' AS doc_type, p.reference, DATE '1970-01-01' + p.posting_da
 FROM $remaining_headers p
 LEFT JOIN (SELECT invoice_no, count(*) AS n FROM $remaining_ap_dec WHERE invoice_no IS NOT NULL GROUP BY 1) h
   ON p.reference = h.invoice_no
-WHERE p.doc_type = 'KZ' AND p.status = 'POSTED' AND p.reference IS NOT NULL AND p.total_debit IS NOT NULL
+WHERE p.doc_type = 'KZ' AND p.status = 'POSTED' AND p.total_debit IS NOT NULL
   AND CAST(p.total_debit AS DECIMAL(18,2)) > 0 AND DATE '1970-01-01' + p.posting_date <= $as_of
   AND (h.n IS NULL OR h.n > 1)

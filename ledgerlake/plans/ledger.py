@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import MONEY, TOTAL, amt_vnd, pct, rounded
 from ledgerlake.operators.joins import broadcast_if_small
+from ledgerlake.session import work_path
 
 def _zero():
     return F.lit(0).cast(MONEY)
@@ -133,30 +134,41 @@ def cost_center_share(lines: DataFrame, headers: DataFrame) -> DataFrame:
                          pct("expense", "total").alias("share_pct"), "rank")
 
 
-def account_rollup(chart: DataFrame, own: DataFrame, max_depth: int = 32) -> DataFrame:
+def account_rollup(chart: DataFrame, own: DataFrame) -> DataFrame:
     """Own and rolled-up net per chart account along ``parent_account`` links.
 
-    The chart is reference data (hundreds of accounts), so the ancestor walk
-    iterates joins over the chart only; ledger amounts are summed per account
-    first and joined once.  ``max_depth`` guards against cyclic links.
+    Each round doubles the distance that an account sees upwards, so the number
+    of rounds is the logarithm of the depth, whatever it is.  Rounds are written,
+    so none repeats the ones before.  Links in a circle are an error.
     """
+    spark = chart.sparkSession
     accounts = chart.select("account_id", "parent_account")
+    size = accounts.count()
+
+    def stage(df: DataFrame) -> DataFrame:
+        path = work_path(spark, "account-tree")
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
     ids = accounts.select(F.col("account_id").alias("parent_account"), F.lit(True).alias("_known"))
-    # Parents outside the chart make an account a top account.
-    links = (accounts.join(broadcast_if_small(ids), "parent_account", "left")
-             .select("account_id", F.when(F.col("_known"), F.col("parent_account")).alias("parent")))
-    # (descendant, ancestor, distance) pairs, self included.
-    pairs = links.select(F.col("account_id").alias("descendant"), F.col("account_id").alias("ancestor"),
-                         F.lit(0).alias("dist"), "parent")
-    frontier = pairs
-    for _ in range(max_depth):
-        step = (frontier.where(F.col("parent").isNotNull())
-                .select("descendant", F.col("parent").alias("ancestor"), (F.col("dist") + 1).alias("dist"))
-                .join(broadcast_if_small(links.withColumnRenamed("account_id", "ancestor")), "ancestor"))
-        frontier = step
-        pairs = pairs.unionByName(step)
-        if step.where(F.col("parent").isNotNull()).limit(1).count() == 0:
-            break
+    # Parents outside the chart make an account a top account.  ``jump`` is the ancestor
+    # ``reach`` links above; ``pairs`` holds all ancestors below that distance.
+    jumps = stage(accounts.join(broadcast_if_small(ids), "parent_account", "left")
+                  .select("account_id", F.when(F.col("_known"), F.col("parent_account")).alias("jump")))
+    pairs = accounts.select(F.col("account_id").alias("descendant"), F.col("account_id").alias("ancestor"),
+                            F.lit(0).alias("dist"))
+    reach = 1
+    while jumps.where(F.col("jump").isNotNull()).limit(1).count():
+        if reach > size:
+            raise ValueError("parent_account links form a circle")
+        above = jumps.select(F.col("account_id").alias("_from"), F.col("jump").alias("_to")).where("_to IS NOT NULL")
+        further = (above.join(pairs, F.col("_to") == F.col("descendant"))
+                   .select(F.col("_from").alias("descendant"), "ancestor", (F.col("dist") + reach).alias("dist")))
+        pairs = stage(pairs.unionByName(further))
+        next_up = jumps.select(F.col("account_id").alias("_to"), F.col("jump").alias("_next"))
+        jumps = stage(jumps.select("account_id", F.col("jump").alias("_to")).join(next_up, "_to", "left")
+                      .select("account_id", F.col("_next").alias("jump")))
+        reach *= 2
     depth = pairs.groupBy(F.col("descendant").alias("account_id")).agg(F.max("dist").alias("depth"))
     own_net = own.select("account_id", "own")
     rolled = (pairs.join(own_net.withColumnRenamed("account_id", "descendant"), "descendant", "left")
@@ -174,6 +186,7 @@ def period_balances(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
     Movements (debit minus credit in VND) are summed per period first; the
     carry-forward window then runs over one row per period of an account.
+    Accounts of classes 5 to 8 (revenue and expense) start each fiscal year at zero.
     """
     signed = (F.when(F.col("debit_credit") == "D", amt_vnd())
               .when(F.col("debit_credit") == "C", -amt_vnd()).otherwise(_zero()))
@@ -181,7 +194,8 @@ def period_balances(lines: DataFrame, headers: DataFrame) -> DataFrame:
              .join(headers.select("txn_id", "company_code", "fiscal_year", "fiscal_period"), "txn_id")
              .groupBy("account_id", "company_code", "fiscal_year", "fiscal_period")
              .agg(F.sum("amt").alias("movement")))
-    w = (Window.partitionBy("account_id", "company_code").orderBy("fiscal_year", "fiscal_period")
+    restarts = F.when(F.substring("account_id", 1, 1).isin("5", "6", "7", "8"), F.col("fiscal_year"))
+    w = (Window.partitionBy("account_id", "company_code", restarts).orderBy("fiscal_year", "fiscal_period")
          .rowsBetween(Window.unboundedPreceding, -1))
     opening = F.coalesce(F.sum("movement").over(w), _zero())
     out = moves.withColumn("opening", opening)

@@ -27,7 +27,7 @@ def open_item_aging(items: DataFrame, as_of) -> DataFrame:
                          aging_bucket(days).alias("aging_bucket"))
 
 
-def oldest_open(items: DataFrame, k: int = 500) -> DataFrame:
+def oldest_open(items: DataFrame, k: int = 500, key: str = "ar_id", partner: str = "customer_id", *more: str) -> DataFrame:
     """The ``k`` open or partly paid items due first.
 
     ``orderBy().limit(k)`` runs as a per-partition top-k merged on one task,
@@ -35,12 +35,12 @@ def oldest_open(items: DataFrame, k: int = 500) -> DataFrame:
     needs no shuffle of the table.
     """
     top = (items.where(F.col("status").isin("OPEN", "PARTIAL"))
-           .select("ar_id", "customer_id", "invoice_no", "due_date",
+           .select(key, partner, "invoice_no", "due_date", *more,
                    open_amount().cast(MONEY).alias("remaining"))
-           .orderBy("due_date", "ar_id").limit(k))
-    w = Window.orderBy("due_date", "ar_id")
-    return top.select(F.row_number().over(w).alias("rank"), "ar_id", "customer_id", "invoice_no",
-                      "due_date", "remaining")
+           .orderBy("due_date", key).limit(k))
+    w = Window.orderBy("due_date", key)
+    return top.select(F.row_number().over(w).alias("rank"), key, partner, "invoice_no",
+                      "due_date", *more, "remaining")
 
 
 def due_dates(items: DataFrame, customers: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def customer_statement(items: DataFrame) -> DataFrame:
 
 def credit_exposure(items: DataFrame, customers: DataFrame) -> DataFrame:
     """Open exposure per customer against its credit limit."""
-    exposure = (items.where(F.col("status") != "PAID").groupBy("customer_id")
+    exposure = (items.where(~F.col("status").eqNullSafe("PAID")).groupBy("customer_id")
                 .agg(F.sum(open_amount()).alias("open_exposure")))
     j = customers.select("customer_id", "credit_limit").join(exposure, "customer_id", "left")
     exp = F.coalesce(F.col("open_exposure"), _zero()).cast(TOTAL)
@@ -100,7 +100,7 @@ def days_sales_outstanding(items: DataFrame, as_of, window_days: int = 90) -> Da
     d = _date(as_of)
     recent = (F.col("invoice_date") > F.date_sub(d, window_days)) & (F.col("invoice_date") <= d)
     agg = items.groupBy("sales_channel").agg(
-        F.coalesce(F.sum(F.when(F.col("status") != "PAID", open_amount())), _zero()).cast(TOTAL)
+        F.coalesce(F.sum(F.when(~F.col("status").eqNullSafe("PAID"), open_amount())), _zero()).cast(TOTAL)
         .alias("outstanding"),
         F.coalesce(F.sum(F.when(recent, F.col("amount"))), _zero()).cast(TOTAL).alias("sales_90d"))
     dso = rounded(F.try_divide(F.col("outstanding") * window_days, F.col("sales_90d")), 1)
@@ -138,7 +138,7 @@ def fifo_allocation(items: DataFrame, cash: DataFrame) -> DataFrame:
     over many tasks instead of being sorted in one.
     """
     open_before = F.greatest(open_amount(), F.lit(0).cast(MONEY)).cast(TOTAL)
-    base = (items.where(F.col("status") != "PAID")
+    base = (items.where(~F.col("status").eqNullSafe("PAID"))
             .select("ar_id", "customer_id", "invoice_date", open_before.alias("open_before")))
     ordered = prefix_before(base, ["customer_id"], ["invoice_date", "ar_id"], "open_before", "_prior")
     j = ordered.join(cash, "customer_id", "left")
@@ -153,7 +153,7 @@ def payables_forecast(items: DataFrame, as_of, horizon_days: int = 90) -> DataFr
     d = _date(as_of)
     remaining = open_amount()
     due = F.col("due_date")
-    open_items = items.where((F.col("status") != "PAID") & (remaining > 0))
+    open_items = items.where((~F.col("status").eqNullSafe("PAID")) & (remaining > 0))
     bucketed = open_items.select(
         F.when(due < d, F.lit(None).cast("date")).otherwise(F.date_trunc("week", due).cast("date"))
         .alias("due_week"),
@@ -166,7 +166,7 @@ def payables_forecast(items: DataFrame, as_of, horizon_days: int = 90) -> DataFr
 def revaluation(items: DataFrame, rates: DataFrame) -> DataFrame:
     """Unrealised FX gain or loss of open foreign-currency receivables."""
     remaining = open_amount()
-    base = (items.where(F.col("currency").isin("USD", "EUR", "JPY", "SGD") & (F.col("status") != "PAID")
+    base = (items.where(F.col("currency").isin("USD", "EUR", "JPY", "SGD") & (~F.col("status").eqNullSafe("PAID"))
                         & (F.col("amount") > 0) & F.col("amount_vnd").isNotNull() & (remaining > 0))
             .select("ar_id", "currency", remaining.cast(MONEY).alias("remaining"), "amount", "amount_vnd"))
     # One rate per quoted currency: a bounded broadcast.

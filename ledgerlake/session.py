@@ -43,13 +43,15 @@ def build_session(app: str = "ledgerlake", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    A session without one (a local run or a test) gets a fresh private folder,
-    which is then registered as its checkpoint folder.
+    A local session without one gets a fresh private folder, which is then
+    registered as its checkpoint folder; on a cluster this is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
     if not root:
         root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     if not root:
         root = tempfile.mkdtemp(prefix="ledgerlake-")
         sc.setCheckpointDir(root)
