@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.silver import report_date
+from ledgerlake.operators import fx
 from ledgerlake.operators.conform import conform_headers
 from ledgerlake.plans.invoices import suspected_duplicates
 from ledgerlake.session import work_path
@@ -45,6 +46,31 @@ def keyed_json_publish(spark: SparkSession, folder: str, now=None, target: str |
     return spark.read.schema("kafka_key string, value string").format(fmt).load(target)
 
 
+def publish_fx_and_budget(spark: SparkSession, folder: str, target: str | None = None, fmt: str = "json",
+                          **options) -> DataFrame:
+    """Publish rate quotes and budget rows as keyed JSON messages to their topics; return what was sent.
+
+    ``fmt="kafka"`` sends each message to its ``topic``; otherwise they go to the
+    folder ``target`` and are read back from there.
+    """
+    quotes = fx.quote_records(read_table(spark, folder, "fx_api_rates")).withColumns({
+        "base_currency": F.lit("VND"), "timestamp": F.date_format("snapshot_at", "yyyy-MM-dd'T'HH:mm:ss")})
+    budget = B.budget_records(read_table(spark, folder, "budget_sheet"))
+
+    def messages(rows: DataFrame, table: str, key: str, left_out: tuple = ()) -> DataFrame:
+        value = F.to_json(F.struct(*[c for c in rows.columns if c not in left_out]), {"ignoreNullFields": "false"})
+        return rows.select(F.lit(BR.topic_name(table)).alias("topic"), F.col(key).alias("kafka_key"), value.alias("value"))
+
+    sent = messages(quotes, "fx_rates", "kafka_key", ("snapshot_at", "kafka_key")).unionByName(
+        messages(budget, "budget_plan", "budget_id"))
+    if fmt == "kafka":
+        write_messages(sent, None, fmt, **options)
+        return sent
+    target = target or work_path(spark, "feed-messages")
+    write_messages(sent, target, fmt, **options)
+    return spark.read.schema("topic string, kafka_key string, value string").format(fmt).load(target)
+
+
 def suspected_duplicate_invoices(spark: SparkSession, folder: str, max_days: int = 3) -> DataFrame:
     """Invoice rows that look like the same invoice entered twice."""
     return suspected_duplicates(read_table(spark, folder, "invoice_csv"), max_days)

@@ -13,6 +13,8 @@ from ledgerlake.operators.conform import conform_headers
 from ledgerlake.plans import gold as G
 from ledgerlake.plans import ledger as L
 from ledgerlake.plans import silver as S
+from ledgerlake.plans import statements
+from ledgerlake.plans.intercompany import reconcile
 from ledgerlake.sources.tables import read_changes, read_table
 
 
@@ -135,7 +137,45 @@ def gl_period_balances(spark: SparkSession, folder: str, as_of=None) -> DataFram
     All current lines count, since balance-sheet lines carry no cost centre and
     would fail the rules for silver.
     """
+    return L.period_balances(*_lines_and_posted(spark, folder, as_of))
+
+
+def _lines_and_posted(spark, folder, as_of):
+    """All current lines, also those without a cost centre, and the posted headers."""
     lines = (current_rows(read_changes(spark, folder, "general_ledger"), "gl_id")
              .withColumns({"amount": money("amount"), "amount_vnd": money("amount_vnd")}))
-    heads = S.posted_headers(read_changes(spark, folder, "transactions"), report_date(as_of))
-    return L.period_balances(lines, heads)
+    return lines, S.posted_headers(read_changes(spark, folder, "transactions"), report_date(as_of))
+
+
+def income_statement(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Monthly income statement per company from posted ledger lines."""
+    return statements.income_statement(*_lines_and_posted(spark, folder, as_of))
+
+
+def vat_return(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Monthly VAT return per company, with unused credit carried into later months."""
+    return statements.vat_return(*_lines_and_posted(spark, folder, as_of))
+
+
+def intercompany_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """What group companies book against each other, and where the two sides disagree."""
+    return reconcile(current_rows(read_table(spark, folder, "intercompany_changes"), "item_id"))
+
+
+def active_master_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Active vendors, accounts and cost centres with the attributes that document entry looks up."""
+    sources = {
+        "VENDOR": (current_rows(read_changes(spark, folder, "vendors"), "vendor_id"),
+                   ["vendor_id", "vendor_name", "vendor_type"], ["payment_terms", "currency"]),
+        "ACCOUNT": (read_table(spark, folder, "chart_of_accounts"),
+                    ["account_id", "account_name", "account_type"],
+                    ["normal_balance", "allows_cost_center", "requires_partner"]),
+        "COST_CENTER": (read_table(spark, folder, "cost_centers"),
+                        ["cost_center_id", "cost_center_name", "cc_type"], ["plant_id"]),
+    }
+    out = None
+    for kind, (rows, names, extra) in sources.items():
+        same = [F.col(c).alias(n) for c, n in zip(names, ["entity_id", "entity_name", "entity_class"])]
+        one = rows.where("is_active").select(F.lit(kind).alias("entity_type"), *same, *extra)
+        out = one if out is None else out.unionByName(one, allowMissingColumns=True)
+    return out

@@ -105,14 +105,3 @@ def all_quarantine(spark: SparkSession, folder: str, as_of=None, now=None) -> Da
         q = quarantine(spark, folder, name, as_of, now).select(*S.QUARANTINE_META)
         out = q if out is None else out.unionByName(q)
     return out
-
-
-def all_silver_counts(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """Rows kept in silver per rule-checked table (soft deletes included)."""
-    out = None
-    for name in RULE_CHECKED:
-        s = S.silver_table(read_changes(spark, folder, name), SPECS[name], report_date(as_of))
-        c = s.agg(F.count(F.lit(1)).alias("silver_rows")).select(
-            F.lit(name).alias("table_name"), "silver_rows")
-        out = c if out is None else out.unionByName(c)
-    return out

@@ -177,6 +177,19 @@ def conform_partners(df: DataFrame) -> DataFrame:
     return out
 
 
+def conform_rates(df: DataFrame) -> DataFrame:
+    return df.withColumns({
+        "rate_vnd": F.col("vnd_per_unit"),
+        "effective_date": F.col("rate_date").try_cast("date"),
+        "fetched_at": F.col("timestamp").try_cast("timestamp"),
+        **_meta(),
+    })
+
+
+def conform_budget(df: DataFrame) -> DataFrame:
+    return df.withColumns({"budget_amount": money("budget_amount"), **_meta()})
+
+
 def no_rules(as_of=None) -> list[Rule]:
     return []
 
@@ -233,5 +246,16 @@ VENDORS = TableSpec(
     ["vendor_id", "vendor_name", "vendor_type", "tax_code", "phone", "email", "country",
      "bank_account", "payment_terms", "is_active", "created_at", "_is_deleted"])
 
+FX_RATES = TableSpec(
+    "fx_rates", "currency", conform_rates, no_rules,
+    ["currency", "rate_vnd", "effective_date", "fetched_at", "_is_deleted"])
+
+BUDGET_PLAN = TableSpec(
+    "budget_plan", "budget_id", conform_budget, no_rules,
+    ["budget_id", "fiscal_year", "month", "cost_center", "department", "account_code", "account_name",
+     "product_group", "budget_amount", "currency", "approved_by", "status", "updated_date", "_is_deleted"])
+
+# The tables fed by files instead of change capture.
+FEED_SPECS = {s.name: s for s in (FX_RATES, BUDGET_PLAN)}
 SPECS = {s.name: s for s in (TRANSACTIONS, GENERAL_LEDGER, ACCOUNTS_RECEIVABLE,
                               ACCOUNTS_PAYABLE, CUSTOMERS, VENDORS)}

@@ -19,6 +19,8 @@ from ledgerlake.operators.conform import (ACCOUNTS_PAYABLE, ACCOUNTS_RECEIVABLE,
                                           VENDORS, TableSpec)
 from ledgerlake.operators.rules import flag, is_clean
 
+# Order of the events of one key after conforming: commit time, then message position.
+SEQUENCE = ["_cdc_ts_ms", "kafka_offset", "kafka_partition"]
 QUARANTINE_META = ["_error_type", "_error_column", "_source_table", "_quarantined_at"]
 
 
@@ -42,6 +44,19 @@ def quarantine_from_candidates(flagged: DataFrame, spec: TableSpec, now=None) ->
     })
 
 
+def routed(flagged: DataFrame, spec: TableSpec, now=None) -> DataFrame:
+    """Kept and rejected events in one table, told apart by ``_is_rejected``.
+
+    It holds the silver columns, the labels and the columns that order a key's
+    events, so that later events can be merged in.
+    """
+    rejected = F.col(spec.key).isNull() | (~F.col("_is_deleted") & ~is_clean())
+    columns = [*spec.silver_columns, *[c for c in SEQUENCE if c not in spec.silver_columns]]
+    return flagged.select(*columns, rejected.alias("_is_rejected"),
+                          *[F.when(rejected, F.col(c)).alias(c) for c in ("_error_type", "_error_column")],
+                          F.lit(spec.name).alias("_source_table"), load_time(now).alias("_quarantined_at"))
+
+
 def silver_table(changes: DataFrame, spec: TableSpec, as_of) -> DataFrame:
     """Current validated rows, soft-deleted ones included."""
     return silver_from_candidates(candidates(changes, spec, as_of), spec)

@@ -1,4 +1,4 @@
-"""Writers: idempotent batch appends, partitioned tables, mart overwrites, CSV export.
+"""Writers: idempotent batch appends, partitioned tables, CSV export, messages.
 
 Appends are written as one folder per batch id and replaced on retry, so a
 replayed batch never lands twice.  Writes count their rows with
@@ -28,12 +28,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet", m
     return (rows, values) if metrics else rows
 
 
-def read_appended(spark, path: str, fmt: str = "parquet") -> DataFrame:
-    """All batches of an append-only table, with additive schema merging."""
-    return spark.read.format(fmt).option("mergeSchema", "true").load(path)
-
-
-def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet",
+def write_table(df: DataFrame, path: str, partition_by: str | list[str] | None = None, fmt: str = "parquet",
                 mode: str = "overwrite") -> int:
     """Write a table (partitioned when asked); return rows written."""
     obs = Observation(f"table_{uuid.uuid4().hex[:8]}")
@@ -45,14 +40,6 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt:
     return int(obs.get.get("rows", 0))
 
 
-def overwrite_mart(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Replace a mart's data and schema; return rows written."""
-    obs = Observation(f"mart_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("overwrite").option("overwriteSchema", "true").format(fmt).save(path)
-    return int(obs.get.get("rows", 0))
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV files with a header row into one folder.
 
@@ -81,15 +68,17 @@ def timed(fn):
     return result, time.perf_counter() - start
 
 
-def write_messages(messages: DataFrame, target: str, fmt: str = "json", **options) -> None:
+def write_messages(messages: DataFrame, target: str | None, fmt: str = "json", **options) -> None:
     """Write keyed messages (``kafka_key``, ``value``) to a topic or a file sink.
 
-    ``fmt="kafka"`` publishes to the topic named by ``target`` (the Kafka
-    connector and ``kafka.bootstrap.servers`` must be supplied); any file
-    format writes the messages as rows under the folder ``target``.
+    ``fmt="kafka"`` publishes to the topic named by ``target``, or without one to
+    that in each message's ``topic`` column (the Kafka connector and
+    ``kafka.bootstrap.servers`` must be supplied); any file format writes the
+    messages as rows under the folder ``target``.
     """
     if fmt == "kafka":
-        (messages.select(F.col("kafka_key").alias("key"), "value").write.format("kafka")
-         .option("topic", target).options(**options).save())
+        topic = F.lit(target) if target else F.col("topic")
+        (messages.select(topic.alias("topic"), F.col("kafka_key").alias("key"), "value").write.format("kafka")
+         .options(**options).save())
     else:
         messages.write.mode("overwrite").format(fmt).options(**options).save(target)

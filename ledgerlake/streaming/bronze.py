@@ -8,12 +8,18 @@ with the landed rows of its own offset range.
 
 from __future__ import annotations
 
+import logging
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.sources.bronze import ALL_TOPICS, topic_name
 from ledgerlake.sources.tables import exists
+from ledgerlake.sources.versions import numbered_folders
+
+LOG = logging.getLogger(__name__)
 
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
 LANDED_COLUMNS = ["topic", "kafka_key", "raw_payload", "kafka_partition", "kafka_offset",
@@ -79,31 +85,38 @@ def start_landing(messages: DataFrame, root: str, topics=ALL_TOPICS, trigger: st
         try:
             queries[t] = writer.start()
         except Exception as exc:
+            LOG.error("landing of %s cannot start: %s", t, exc)
             if failures is not None:
                 failures[t] = repr(exc)
     return queries
 
 
-def await_all(queries: dict[str, StreamingQuery]) -> dict[str, str]:
-    """Wait for every query; a failed one does not stop the others."""
-    status = {}
-    for t, q in queries.items():
-        try:
-            q.awaitTermination()
-            status[t] = "done" if q.exception() is None else "failed"
-        except Exception:
-            status[t] = "failed"
-    return status
-
+def watch(queries: dict[str, StreamingQuery], poll_seconds: float = 1.0) -> dict[str, str]:
+    """Check the queries at regular intervals until all have ended; return the errors by topic.
 
-def read_landed(spark: SparkSession, root: str, topics=ALL_TOPICS) -> DataFrame:
-    """The union of the landed bronze tables."""
+    A failed query is logged when it is found and does not stop the others.
+    """
+    errors, running = {}, dict(queries)
+    while running:
+        for topic, query in list(running.items()):
+            if query.isActive:
+                continue
+            del running[topic]
+            if (error := query.exception()) is not None:
+                errors[topic] = str(error)
+                LOG.error("landing of %s failed: %s", topic, error)
+        if running:
+            time.sleep(poll_seconds)
+    return errors
+
+
+def read_landed(spark: SparkSession, root: str, topics=ALL_TOPICS) -> DataFrame | None:
+    """The union of the landed bronze tables; None before anything has landed."""
     out = None
     for t in topics:
         path = f"{root}/bronze/{t}"
-        try:
-            df = spark.read.parquet(path).select(*LANDED_COLUMNS)
-        except Exception:
+        if not numbered_folders(spark, path, "batch_id"):
             continue
+        df = spark.read.parquet(path).select(*LANDED_COLUMNS)
         out = df if out is None else out.unionByName(df)
     return out

@@ -55,6 +55,7 @@ def test_any_split_of_the_ledger_gives_the_same_silver(spark, small_folder, tmp_
     query = SS.start_silver_stream(spark, table_stream(spark, str(tmp_path / "in"), "gl_line_changes", 1), GENERAL_LEDGER,
                                    str(tmp_path / "split"), dt.date(2026, 12, 31))
     query.awaitTermination()
+    assert SS.merge_batches(spark, str(tmp_path / "split"), GENERAL_LEDGER)
     split = SS.read_silver(spark, str(tmp_path / "split"), GENERAL_LEDGER)
     live = [frame.where("NOT _is_deleted").drop("_silver_loaded_at") for frame in (whole, split)]
     assert live[0].count() == live[1].count() and live[0].exceptAll(live[1]).count() == 0

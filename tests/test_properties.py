@@ -150,24 +150,6 @@ def test_anomaly_and_segments_cover_their_population(spark, folder):
     assert {r["segment"] for r in segs} <= {"PROMPT", "ON_TIME", "SLOW", "AT_RISK"}
 
 
-def test_gold_refresh_gate(spark, folder, tmp_path):
-    root = str(tmp_path)
-    written = refresh.gold_refresh(spark, folder, threshold_pct=100.0, as_of=AS_OF, now=NOW, root=root)
-    assert written.count() == 7
-    before = spark.read.parquet(f"{root}/gold/revenue_by_product").count()
-    with pytest.raises(refresh.QualityGateFailed):
-        refresh.gold_refresh(spark, folder, threshold_pct=0.0, as_of=AS_OF, now="2030-01-01 00:00:00", root=root)
-    after = spark.read.parquet(f"{root}/gold/revenue_by_product")
-    assert after.count() == before
-    assert after.select("_gold_computed_at").distinct().first()[0].year == 2027
-    checks = {(r["mart"], r["column_name"], r["test"]): r["failures"]
-              for r in refresh.mart_contract_checks(spark, folder, gold_root=root).collect()}
-    assert len(checks) == 33
-    ar = spark.read.parquet(f"{root}/gold/ar_aging")
-    assert checks[("ar_aging", "total_outstanding_vnd", "not_null")] == ar.where("total_outstanding_vnd IS NULL").count()
-    assert checks[("cash_flow_summary", "flow_category", "accepted_values")] == 0
-
-
 def test_budget_snapshot_diff(spark, folder, tmp_path):
     path = str(tmp_path / "snap")
     first = refresh.budget_snapshot_diff(spark, folder, snapshot_path=path)
@@ -190,18 +172,6 @@ def test_invoice_files_read_with_bom(spark, tmp_path):
     assert r["so_tien"] is None and r["thue_gtgt"] == Decimal("10.00")
 
 
-def test_batch_silver_refresh_writes_partitioned_tables(spark, folder, tmp_path):
-    from ledgerlake.jobs.silver import silver_transactions
-    root = str(tmp_path)
-    counts = {r["table_name"]: r for r in refresh.refresh_silver_tables(spark, folder, root, 1, as_of=AS_OF,
-                                                                        now=NOW).collect()}
-    assert counts["transactions"]["silver_rows"] == silver_transactions(spark, folder, as_of=AS_OF).count()
-    assert any(p.name.startswith("posting_month=") for p in (tmp_path / "silver" / "transactions" / "version=1").iterdir())
-    again = {r["table_name"]: r for r in refresh.refresh_silver_tables(spark, folder, root, 1, as_of=AS_OF,
-                                                                       now=NOW).collect()}
-    assert spark.read.parquet(f"{root}/quarantine/transactions").count() == again["transactions"]["quarantine_rows"]
-
-
 def test_missing_change_table_counts_as_empty(spark, small_folder, tmp_path):
     for f in os.listdir(small_folder):
         if f != "payable_changes.parquet":

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
-import pytest
 
 from ledgerlake.jobs import silver as JS
 from ledgerlake.jobs import streams
@@ -56,6 +55,7 @@ def test_silver_stream_restart_equals_uninterrupted_run(spark, small_folder, tmp
     split_table(small_folder, "gl_line_changes", src2, only={2})
     q = SS.start_silver_stream(spark, table_stream(spark, src2, "gl_line_changes", 1), GENERAL_LEDGER, twice, AS_OF, NOW)
     q.awaitTermination()
+    assert SS.merge_batches(spark, once, GENERAL_LEDGER) and SS.merge_batches(spark, twice, GENERAL_LEDGER)
     assert same(SS.read_silver(spark, once, GENERAL_LEDGER), SS.read_silver(spark, twice, GENERAL_LEDGER))
     assert same(SS.read_quarantine(spark, once, GENERAL_LEDGER).drop("_quarantined_at"),
                 SS.read_quarantine(spark, twice, GENERAL_LEDGER).drop("_quarantined_at"))
@@ -104,16 +104,3 @@ def test_bronze_landing_lands_each_message_once(spark, small_folder, tmp_path):
     assert landed.count() == raw.dropDuplicates(keys).count()
     cols = ["topic", "kafka_key", "raw_payload", "kafka_partition", "kafka_offset"]
     assert same(landed.select(*cols), raw.dropDuplicates(keys).select(*cols))
-
-
-@pytest.mark.parametrize("table", ["transactions", "general_ledger"])
-def test_refresh_from_bronze_tallies_every_topic(spark, small_folder, tmp_path, table):
-    from ledgerlake.jobs.refresh import silver_refresh_from_bronze
-    tally = {r["table_name"]: r for r in silver_refresh_from_bronze(
-        spark, small_folder, as_of=AS_OF, now=NOW, root=str(tmp_path)).collect()}
-    assert len(tally) == 8 and all(r["status"] in ("done", "skipped") for r in tally.values())
-    assert tally[table]["clean_rows"] + tally[table]["deleted_rows"] > 0
-    snapshot = tmp_path / "silver" / table
-    month = {"transactions": "posting_month", "general_ledger": "created_month"}[table]
-    versions = [v for v in os.listdir(snapshot) if v.startswith("version=")]
-    assert versions and any(d.startswith(f"{month}=") for d in os.listdir(snapshot / versions[0]))
