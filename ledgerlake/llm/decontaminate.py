@@ -2,10 +2,11 @@
 
 Texts become templates: numbers, names and units turn into typed placeholders, all
 other words are lower-cased and stripped of punctuation.  Windows of five template
-words of the documents are hash-joined with those of the benchmark.  Windows that
-follow each other form a passage, which counts as a copy of the item when it covers
-at least 80 % of the item's windows and the placeholders are consistent: each value
-in the item stands for one value in the document and the other way round.
+words of the documents are hash-joined with those of the benchmark.  Windows that lie
+at the same distance from the item's begin form a passage, joined with nearby ones
+whose values agree.  It counts as a copy of the item when it covers at least 80 % of
+the item's windows and the placeholders are consistent: each value in the item stands
+for one value in the document and the other way round.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,6 +159,21 @@ def _bit_map(hashes: DataFrame) -> np.ndarray:
     return out
 
 
+def _one_to_one(slots: Column) -> Column:
+    """Whether each value of the item stands for one value of the document and the other way round."""
+    sides = [F.size(F.array_distinct(F.transform(slots, side))) for side in (lambda x: x.slots, lambda x: x.seen)]
+    return (F.size(slots) == sides[0]) & (F.size(slots) == sides[1])
+
+
+def _joined(passage: Column, other: Column) -> Column:
+    """The passage with another alignment's windows, if those are new and the values of both agree."""
+    slots = F.array_union(passage.slots, other.slots)
+    more = F.size(F.array_except(other.found, passage.found)) > 0
+    return F.when(more & _one_to_one(slots), F.struct(
+        F.least(passage.first_word, other.first_word).alias("first_word"),
+        F.array_union(passage.found, other.found).alias("found"), slots.alias("slots"))).otherwise(passage)
+
+
 def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
           similarity: float = SIMILARITY) -> DataFrame:
     """Passages of benchmark ``items`` in ``docs``, one row each.
@@ -204,24 +220,24 @@ def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
     schema = T.StructType([T.StructField("doc", docs.schema[id_col].dataType), T.StructField("hash", T.LongType()),
                            T.StructField("word", T.IntegerType()), T.StructField("seen", T.ArrayType(T.StringType()))])
     found = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
-    matched = found.join(known, "hash").withColumn("start", F.col("word") - F.col("at"))
-    # Matches whose passages would begin within five words of each other belong together.
-    order = Window.partitionBy("doc", "item").orderBy("start")
-    new = F.coalesce((F.col("start") - F.lag("start").over(order) > WINDOW).cast("int"), F.lit(0))
-    matched = matched.withColumn("new", new).withColumn("passage", F.sum("new").over(order))
-    passage = ["doc", "item", "passage"]
-    value = F.explode_outer(F.arrays_zip("slots", "seen")).alias("slot")
-    slots = F.filter(F.arrays_zip("slots", "seen"), lambda x: x.slots.isNotNull() & x.seen.isNotNull())
-    different = {"pairs": lambda x: x, "theirs": lambda x: x.slots, "ours": lambda x: x.seen}
-    return (matched.groupBy(*passage).agg(
-                F.min("word").alias("first_word"),
-                (F.size(F.collect_set("at")) / F.first("windows")).alias("similarity"),
-                F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
-            .where(F.col("similarity") >= similarity)
-            .withColumns({name: F.size(F.array_distinct(F.transform("slots", part))) for name, part in different.items()})
-            .where("pairs = theirs AND pairs = ours")
-            .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "first_word", "similarity",
-                    F.size(F.filter("slots", lambda x: x.slots != x.seen)).alias("changed")))
+    pairs = F.filter(F.arrays_zip("slots", "seen"), lambda x: x.slots.isNotNull() & x.seen.isNotNull())
+    alignments = (found.join(known, "hash").groupBy("doc", "item", (F.col("word") - F.col("at")).alias("start")).agg(
+                      F.min("word").alias("first_word"), F.first("windows").alias("windows"),
+                      F.collect_set("at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
+                  .where(_one_to_one(F.col("slots"))))
+    # Words added or left out shift the rest of a copy, so it goes on in an alignment that begins nearby.
+    near = Window.partitionBy("doc", "item").orderBy("start").rangeBetween(-WINDOW, WINDOW)
+    part = F.struct((-F.size("found")).alias("order"), "start", "first_word", "found", "slots")
+    passages = (alignments.withColumn("near", F.collect_list(part).over(near))
+                .where(F.size(F.array_distinct(F.flatten("near.found"))) / F.col("windows") >= similarity)
+                .withColumn("whole", F.aggregate(F.array_sort("near"), F.struct("first_word", "found", "slots"), _joined))
+                .withColumn("similarity", F.size("whole.found") / F.col("windows"))
+                .where(F.col("similarity") >= similarity))
+    # A copy is reported once, by the alignment that finds most of it.
+    rank = F.struct("similarity", F.size("found"), -F.col("start"))
+    return (passages.withColumn("rank", rank).withColumn("best", F.max("rank").over(near)).where("rank = best")
+            .select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "whole.first_word", "similarity",
+                    F.size(F.filter("whole.slots", lambda x: x.slots != x.seen)).alias("changed")))
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

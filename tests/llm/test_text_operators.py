@@ -44,6 +44,18 @@ def test_changed_questions_are_found_and_others_are_not(spark):
     assert decontaminate.leaks(docs.limit(0), items).count() == decontaminate.leaks(docs, items.limit(0)).count() == 0
 
 
+def test_items_with_repeating_patterns_are_found(spark):
+    asked = ["what is the sum of 3, 8, 12, 7, 9, 15",
+             "so Alice has 3 apples, Bob has 4 apples, Carol has 5 apples",
+             "in the year " + " ".join(f"then {w} came to the house" for w in "one two three four five six seven eight".split())]
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id int, text string")
+    texts = [f"before it {text} and after it" for text in asked]
+    texts += [texts[1].replace("Bob", "Omar").replace("5", "6"), texts[2].replace("four came", "four really came"),
+              texts[1].replace("4", "3")]  # one value for two is not a renaming
+    found = sorted((r["doc_id"], r["item_id"], r["first_word"], r["changed"]) for r in decontaminate.leaks(docs_of(spark, texts), items).collect())
+    assert found == [(0, 0, 2, 0), (1, 1, 2, 0), (2, 2, 2, 0), (3, 1, 2, 2), (4, 2, 2, 0)]
+
+
 def test_word_hashes_do_not_depend_on_what_stands_around_them():
     text = "Übung macht den Meister, 1,250.5 km weit! " * 60_000  # several pieces long
     words = decontaminate.template(text.encode())
