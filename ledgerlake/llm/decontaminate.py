@@ -1,7 +1,8 @@
 """Find benchmark items in documents, also when their numbers, names or units were changed.
 
 Texts become templates: numbers, names and units turn into typed placeholders, all
-other words are lower-cased and stripped of punctuation.  Windows of five template
+other words are lower-cased and stripped of punctuation.  Names are also read as plain
+words, so that unchanged wording matches in any case.  Windows of five template
 words of the documents are hash-joined with those of the benchmark.  Windows that lie
 at the same distance from the item's begin form a passage, joined with nearby ones
 whose values agree.  It counts as a copy of the item when it covers at least 80 % of
@@ -46,17 +47,38 @@ _STOPS = np.isin(np.arange(256), list(b".!?:;|"))
 
 @dataclass
 class Words:
-    """The words of one or more texts: byte ranges, hashes of the template and placeholder types."""
+    """The words of one or more texts: byte ranges, hashes of the template and placeholder types.
+
+    ``readings`` holds the same hashes where title-case words that begin a line are
+    plain words, and where all title-case words are.
+    """
 
     data: bytes
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
     kinds: np.ndarray
+    readings: tuple[np.ndarray, ...]
+
+    def values(self, start: int, width: int) -> list[str]:
+        """The words of a window in lower case."""
+        return [self.data[self.starts[i]:self.ends[i]].decode().lower() for i in range(start, start + width)]
+
+    def slots(self, start: int, width: int) -> list[str | None]:
+        """The values that stand behind the placeholders of a window, null for other words."""
+        return [x if kind else None for x, kind in zip(self.values(start, width), self.kinds[start:start + width])]
 
-    def slots(self, start: int, width: int) -> list[str]:
-        """The values that stand behind the placeholders of a window."""
-        return [self.data[self.starts[i]:self.ends[i]].decode().lower() for i in range(start, start + width) if self.kinds[i]]
+    def windows(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Positions and hashes of the windows, for each reading those that differ from the ones before."""
+        seen = []
+        for hashes in (self.hashes, *self.readings):
+            found = windows(hashes, width)
+            new = np.ones(len(found), bool)
+            for other in seen:
+                new &= found != other
+            seen.append(found)
+            at = np.flatnonzero(new)
+            yield at, found[at]
 
 
 def _lower(data: bytes) -> bytes:
@@ -71,7 +93,7 @@ def _lower(data: bytes) -> bytes:
 
 
 def _scan(data: bytes) -> tuple[np.ndarray, ...]:
-    """Starts, ends, hashes, first byte's class and title case of the words of one piece, and its stops."""
+    """Starts, ends, hashes, first byte's class and title case of the words of one piece, its stops and line breaks."""
     raw, lower = np.frombuffer(data, np.uint8), np.frombuffer(_lower(data), np.uint8)
     kind = _CLASS[raw]
     inner = np.flatnonzero((raw[1:-1] == 46) | (raw[1:-1] == 44)) + 1
@@ -82,19 +104,19 @@ def _scan(data: bytes) -> tuple[np.ndarray, ...]:
     upper = np.r_[0, np.cumsum(raw != lower, dtype=np.int32)]
     first = np.minimum(starts + _CHAR_BYTES[raw[starts]], ends)
     title = (upper[starts] < upper[first]) & (upper[first] == upper[ends]) & (first < ends)
-    return starts, ends, range_hashes(lower, starts, ends), kind[starts], title, np.flatnonzero(_STOPS[raw])
+    return starts, ends, range_hashes(lower, starts, ends), kind[starts], title, np.flatnonzero(_STOPS[raw]), np.flatnonzero(raw == 10)
 
 
 _UNIT_HASHES = np.sort(np.concatenate([_scan(unit.encode())[2][:1] for unit in sorted(UNITS)]))
 _PLACEHOLDERS = np.array([0, 1, 2, 3], np.uint64) * MIX
 
 
-def template(data: bytes) -> Words:
-    """The template of a UTF-8 text.
+def template(data: bytes, begins: np.ndarray | tuple = (0,)) -> Words:
+    """The template of a UTF-8 text, or of several that start at the bytes ``begins``.
 
     Words are runs of letters or of digits, so ``5km`` is a number and a unit.
     A unit counts as one after a number.  Title-case words are names unless they
-    begin a sentence.
+    begin a sentence or a text.
     """
     parts, at = [], 0
     while at < len(data):
@@ -103,18 +125,22 @@ def template(data: bytes) -> Words:
             end = max(data.rfind(b" ", at, end), data.rfind(b"\n", at, end)) + 1 or end
             while data[end] & 0xC0 == 0x80:  # not inside a character
                 end -= 1
-        starts, ends, *more, stops = _scan(data[at:end])
-        parts.append((starts + at, ends + at, *more, stops + at))
+        starts, ends, *more, stops, breaks = _scan(data[at:end])
+        parts.append((starts + at, ends + at, *more, stops + at, breaks + at))
         at = end
-    starts, ends, hashes, first, title, stops = (np.concatenate(x) for x in zip(*parts or [_scan(b" ")]))
+    starts, ends, hashes, first, title, stops, breaks = (np.concatenate(x) for x in zip(*parts or [_scan(b" ")]))
     number = first == _DIGIT
     after_number = np.r_[False, number][:len(number)]
-    begins = np.searchsorted(stops, starts) > np.searchsorted(stops, np.r_[0, ends][:len(ends)])
-    begins[:1] = True
+    before = np.r_[0, ends][:len(ends)]
+    sentence, line = (np.searchsorted(x, starts) > np.searchsorted(x, before) for x in (stops, breaks))
+    opening = np.searchsorted(starts, begins)
+    sentence[opening[opening < len(starts)]] = True
     unit = np.zeros(len(number), bool)
     unit[after_number] = np.isin(hashes[after_number], _UNIT_HASHES)
-    kinds = np.where(number, NUMBER, np.where(unit, UNIT, np.where(title & ~begins, NAME, 0)))
-    return Words(data, starts, ends, np.where(kinds > 0, _PLACEHOLDERS[kinds], hashes), kinds)
+    kinds = np.where(number, NUMBER, np.where(unit, UNIT, np.where(title & ~sentence, NAME, 0)))
+    typed = np.where(kinds > 0, _PLACEHOLDERS[kinds], hashes)
+    name = kinds == NAME
+    return Words(data, starts, ends, typed, kinds, tuple(np.where(plain, hashes, typed) for plain in (name & line, name)))
 
 
 def windows(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -127,15 +153,16 @@ def windows(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def benchmark_windows(items: DataFrame, id_col: str = "item_id", text_col: str = "text") -> DataFrame:
-    """All template windows of the benchmark; an item below five words is one shorter window."""
+    """All template windows of the benchmark, in each reading of its names; an item below five words is one shorter window."""
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             rows = []
             for item, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
                 words = template(text)
                 width = min(WINDOW, len(words.hashes))
-                found = windows(words.hashes, width).view(np.int64).tolist() if width else []
-                rows += [(item, h, i, words.slots(i, width), len(found), width) for i, h in enumerate(found)]
+                total = len(words.hashes) - width + 1
+                rows += [(item, h, i, words.slots(i, width), total, width) for at, found in (words.windows(width) if width else ())
+                         for i, h in zip(at.tolist(), found.view(np.int64).tolist())]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, [
                     batch.schema.field(0).type, pa.int64(), pa.int32(), pa.list_(pa.string()), pa.int32(), pa.int32()])],
@@ -190,17 +217,17 @@ def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
 
     def search(texts: list[bytes], first: int):
         """Windows of some texts, scanned as one, that the benchmark may hold."""
-        words, table = template(b"\n".join(texts)), bits.value
-        begins = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        begins, table = np.cumsum([0, *(len(text) + 1 for text in texts)]), bits.value
+        words = template(b"\n".join(texts), begins)
         text_of = np.searchsorted(begins, words.starts, "right") - 1
         offset = np.searchsorted(words.starts, begins)
         for width in widths:
-            found = windows(words.hashes, width)
-            slot = found & np.uint64(FILTER_BITS - 1)
-            hits = np.flatnonzero(table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
-            hits = hits[text_of[hits] == text_of[hits + width - 1]]
-            for at, text, value in zip(hits.tolist(), text_of[hits].tolist(), found[hits].view(np.int64).tolist()):
-                yield first + text, value, at - int(offset[text]), words.slots(at, width)
+            for at, found in words.windows(width):
+                slot = found & np.uint64(FILTER_BITS - 1)
+                hits = np.flatnonzero(table[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1)
+                hits = hits[text_of[at[hits]] == text_of[at[hits] + width - 1]]
+                for i, text, value in zip(at[hits].tolist(), text_of[at[hits]].tolist(), found[hits].view(np.int64).tolist()):
+                    yield first + text, value, i - int(offset[text]), words.values(i, width)
 
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
@@ -220,7 +247,7 @@ def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
     schema = T.StructType([T.StructField("doc", docs.schema[id_col].dataType), T.StructField("hash", T.LongType()),
                            T.StructField("word", T.IntegerType()), T.StructField("seen", T.ArrayType(T.StringType()))])
     found = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
-    pairs = F.filter(F.arrays_zip("slots", "seen"), lambda x: x.slots.isNotNull() & x.seen.isNotNull())
+    pairs = F.filter(F.arrays_zip("slots", "seen"), lambda x: x.slots.isNotNull())
     alignments = (found.join(known, "hash").groupBy("doc", "item", (F.col("word") - F.col("at")).alias("start")).agg(
                       F.min("word").alias("first_word"), F.first("windows").alias("windows"),
                       F.collect_set("at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))

@@ -37,7 +37,7 @@ def test_changed_questions_are_found_and_others_are_not(spark):
     items = spark.createDataFrame([(1, QUESTION), (1, QUESTION), (2, None), (3, "tiny item"), (4, "")], "item_id int, text string")
     docs = docs_of(spark, texts)
     found = {(r["doc_id"], r["item_id"]): r["changed"] for r in decontaminate.leaks(docs, items).collect()}
-    assert found.pop((0, 1)) == 0 and found.pop((1, 1)) == 2
+    assert found.pop((0, 1)) == 0 and found.pop((1, 1)) == 2 and found.pop((2, 1)) == 0
     assert not {doc for doc, _ in found} & {3, 4, 5, 6, 7, 8}
     kept = decontaminate.drop_leaks(docs, items)
     assert kept.columns == docs.columns and {None, 3, 4, 5, 6, 7, 8} <= {r["doc_id"] for r in kept.collect()}
@@ -56,6 +56,15 @@ def test_items_with_repeating_patterns_are_found(spark):
     assert found == [(0, 0, 2, 0), (1, 1, 2, 0), (2, 2, 2, 0), (3, 1, 2, 2), (4, 2, 2, 0)]
 
 
+def test_items_are_found_in_any_case_and_after_any_text(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "Where did Anna Berg meet Carl Holm in May?")], "item_id int, text string")
+    texts = ["no stop at the end", "Who wrote Hamlet?", "A heading\nWho wrote Hamlet?", "A heading\nWho wrote Macbeth?",
+             "where did anna berg meet carl holm in may", "WHERE DID ANNA BERG MEET CARL HOLM IN MAY?", "who wrote it"]
+    docs = docs_of(spark, texts).coalesce(1)
+    found = sorted((r["doc_id"], r["item_id"], r["changed"]) for r in decontaminate.leaks(docs, items).collect())
+    assert found == [(1, 1, 0), (2, 1, 0), (3, 1, 1), (4, 2, 0), (5, 2, 0)]
+
+
 def test_word_hashes_do_not_depend_on_what_stands_around_them():
     text = "Übung macht den Meister, 1,250.5 km weit! " * 60_000  # several pieces long
     words = decontaminate.template(text.encode())
