@@ -135,7 +135,8 @@ class CharTagger:
     def decode(self, x: np.ndarray) -> list[list[tuple[int, int, int, float]]]:
         """Spans ``(kind, start, end, weight)`` on the best path of each window.
 
-        The weight is how far the span's tags score above "outside".
+        The weight is how far the span's tags score above "outside".  A span that
+        began before the window starts at 0.
         """
         emit, trans = self.scores(x), self.weights["trans"]
         best, came = emit[:, 0], np.zeros((*emit.shape[:2], self.tags), np.int8)
@@ -151,12 +152,12 @@ class CharTagger:
         for row, tags in enumerate(path):
             spans, t = [], 0
             while t < len(tags):
-                if tags[t] % 2 == 1:
-                    end = t + 1
-                    while end < len(tags) and tags[end] == tags[t] + 1:
+                if tags[t] % 2 == 1 or t == 0 and tags[t]:
+                    end, inside = t + 1, tags[t] + tags[t] % 2
+                    while end < len(tags) and tags[end] == inside:
                         end += 1
                     gain = emit[row, np.arange(t, end), tags[t:end]] - emit[row, t:end, 0]
-                    spans.append((int(tags[t]) // 2, t, end, float(gain.sum())))
+                    spans.append((int(tags[t] - 1) // 2, t, end, float(gain.sum())))
                     t = end
                 else:
                     t += 1

@@ -3,7 +3,8 @@
 The patterns find e-mail addresses, IP addresses, card numbers and phone numbers in
 their standard forms.  The tagger is trained on those spans, some rewritten into
 forms that the patterns do not know.  It reads overlapping windows; every kind has
-a digit or an at sign, so windows without either hold no span and are not read.
+a digit or an at sign, which may be written as a word, so windows without either hold
+no span and are not read.  Spans that a window's edge cuts are joined across windows.
 The spans of all windows of a text are then reconciled: the set without overlaps
 that has the largest total weight stays.
 """
@@ -30,6 +31,11 @@ KINDS = ("email", "ip", "card", "phone")
 MAX_WINDOWS = 1500
 STRIDE = WINDOW // 2
 _SIGN = re.compile("[0-9@]")
+# The signs of an e-mail address, also written as words: "name at host dot org", "name(at)host.org".
+_AT = re.compile(r"@|[(\[{<] ?at ?[)\]}>]|(?<=\w)\s+at\s+(?=\w)", re.IGNORECASE)
+_DOT = re.compile(r"(?<=\w)(?:\.| ?[(\[{<] ?dot ?[)\]}>] ?|\s+dot\s+)(?=\w)", re.IGNORECASE)
+# An address has at most this many characters on each side of its at sign.
+_SIDE = 254
 _LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
@@ -71,9 +77,13 @@ def find_patterns(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidate_windows(text: str) -> list[int]:
-    """Starts of the overlapping windows that hold a digit or an at sign."""
-    steps = {m.start() // STRIDE for m in _SIGN.finditer(text)}
-    return sorted({max(step - back, 0) * STRIDE for step in steps for back in (0, 1)})
+    """Starts of the overlapping windows that hold a digit, or words around an at sign."""
+    steps = {m.start() // STRIDE for m in re.finditer("[0-9]", text)}
+    for sign in _AT.finditer(text):
+        first = text.rfind(" ", max(sign.start() - _SIDE, 0), sign.start()) + 1 or max(sign.start() - _SIDE, 0)
+        last = text.find(" ", sign.end(), sign.end() + _SIDE)
+        steps.update(range(first // STRIDE, (min(sign.end() + _SIDE, len(text)) if last < 0 else last) // STRIDE + 1))
+    return sorted({max(step - back, 0) * STRIDE for step in steps for back in (0, 1) if step * STRIDE < len(text)})
 
 
 _SPANS = "array<struct<kind: int, start: long, end: long>>"
@@ -103,6 +113,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
 def disguise(kind: int, value: str, rng: random.Random) -> str:
     """The same personal data in a form that the patterns do not know."""
     if kind == 0:
+        if rng.random() < 0.6:  # other names, so that the tagger learns the form and not the corpus's addresses
+            a, b, c = ("".join(rng.choices(string.ascii_lowercase, k=rng.randint(3, 8))) for _ in range(3))
+            value = f"{rng.choice([a, f'{a}.{b}', f'{a[0]}_{b}'])}@{c}.{rng.choice(['com', 'org', 'net', 'de', 'co.uk'])}"
         return value.replace("@", rng.choice([" at ", "(at)", " @ "]))
     if kind == 3:
         digits = re.sub("[^0-9]", "", value)[-10:]
@@ -117,7 +130,7 @@ def train(windows: list[tuple[str, list[tuple[int, int, int]]]], seed: int = 2,
     for text, spans in windows:
         x.append(encode(text))
         y.append(tags_of(spans))
-        if any(kind in (0, 3) for kind, *_ in spans):
+        if any(kind in (0, 3) for kind, *_ in spans) and all(start >= 0 and end <= WINDOW for _, start, end in spans):
             out, moved, at = "", [], 0
             for kind, start, end in spans:
                 if start >= at:
@@ -148,17 +161,39 @@ def reconcile(spans: list[tuple[int, int, int, float]]) -> list[tuple[int, int,
     return out[::-1]
 
 
-def _plausible(kind: int, start: int, end: int, text: str, opening: bool) -> bool:
-    """Whether a tagged span of a window stands alone, has its kind's sign, and passes a card's checksum.
-
-    A span that is cut by its window's edge is whole in the next window; ``opening``
-    windows begin where the text does.
-    """
-    around = text[max(start - 1, 0):start] + text[end:end + 1]
-    cut = (start == 0 and not opening or end >= WINDOW) and len(text) == WINDOW
-    digits = re.sub("[^0-9]", "", text[start:end])
-    return not cut and not any(map(str.isalnum, around)) and (
-        kind == 0 or 12 <= len(digits) <= 19 and _luhn(digits) if kind in (0, 2) else bool(digits))
+def whole_spans(windows: list[tuple[int, str]], found: list[list]) -> list[tuple[int, int, int, float]]:
+    """The plausible spans in a text's ``windows``, those that an edge cuts joined across neighbouring windows."""
+    out, cut, stretch, begin, last = [], [], "", 0, None
+    for (start, text), spans in zip(windows, found):
+        if last is None or start - last != STRIDE:
+            stretch, begin, cut = "", start, []
+        stretch, last, before, cut = stretch[:start - begin] + text, start, cut, []
+        for kind, a, b, weight in spans:
+            if b > len(text):
+                continue
+            a, b = start + a, start + b
+            if a == start > 0:
+                head = next((x for x in before if x[0] == kind and x[1] < a), None)
+                if not head:
+                    continue
+                a, weight = head[1], head[3] + weight
+            if b == start + WINDOW:
+                cut.append((kind, a, b, weight))
+            elif _plausible(kind, a - begin, b - begin, stretch):
+                out.append((kind, a, b, weight))
+    return out
+
+
+def _plausible(kind: int, start: int, end: int, text: str) -> bool:
+    """Whether a tagged span stands alone, has its kind's signs, and passes a card's checksum."""
+    around, span = text[max(start - 1, 0):start] + text[end:end + 1], text[start:end]
+    digits = re.sub("[^0-9]", "", span)
+    if any(map(str.isalnum, around)):
+        return False
+    if kind == 0:
+        sign = _AT.search(span)
+        return bool(sign and sign.start() and _DOT.search(span, sign.end()))
+    return 12 <= len(digits) <= 19 and _luhn(digits) if kind == 2 else bool(digits)
 
 
 def add_tagged(scanned: DataFrame, model: CharTagger) -> DataFrame:
@@ -173,10 +208,9 @@ def add_tagged(scanned: DataFrame, model: CharTagger) -> DataFrame:
             for first in range(0, len(windows), 1024):
                 part = windows[first:first + 1024]
                 for (i, start, text), spans in zip(part, tagger.decode(np.array([encode(text) for *_, text in part]))):
-                    found.setdefault(i, []).extend((kind, start + a, start + b, weight) for kind, a, b, weight in spans
-                                                   if b <= len(text) and _plausible(kind, a, b, text, start == 0))
+                    found.setdefault(i, []).append(((start, text), spans))
             known = batch.column(1).to_pylist()
-            tagged = [[x for x in reconcile(found.get(i, [])) if all(x[2] <= s["start"] or x[1] >= s["end"] for s in known[i])]
+            tagged = [[x for x in reconcile(whole_spans(*zip(*found[i])) if i in found else []) if all(x[2] <= s["start"] or x[1] >= s["end"] for s in known[i])]
                       for i in range(len(known))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), _span_array(tagged)], names=["id", "spans", "tagged"])
 
@@ -191,12 +225,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     without any digit or at sign in the table the tagger stays untrained and unused.
     """
     scanned = stored(scan(docs, id_col, text_col), "personal-data")
-    sample = (scanned.select("spans", F.explode("windows").alias("w")).select("spans", "w.start", "w.text")
-              .orderBy(F.xxhash64("text"), "start").limit(max_windows).collect())
-    labelled = [(r["text"], [(s["kind"], s["start"] - r["start"], s["end"] - r["start"]) for s in r["spans"]
-                             if s["end"] > r["start"] and s["start"] < r["start"] + WINDOW]) for r in sample]
-    return add_tagged(scanned, train([(text, [x for x in spans if x[1] >= 0]) for text, spans in labelled
-                                      if all(x[1] >= 0 and x[2] <= WINDOW for x in spans)]))
+    windows = (scanned.select("spans", F.explode("windows").alias("w")).select("spans", "w.start", "w.text")
+               .orderBy(F.xxhash64("text"), "start"))
+    # Windows with an at sign written as a word are mostly plain prose, so they get a share of their own.
+    signed = F.col("text").rlike(_SIGN.pattern)
+    sample = windows.where(signed).limit(max_windows).collect() + windows.where(~signed).limit(max_windows // 4).collect()
+    return add_tagged(scanned, train([
+        (r["text"], [(s["kind"], s["start"] - r["start"], s["end"] - r["start"]) for s in r["spans"]
+                     if s["end"] > r["start"] and s["start"] < r["start"] + WINDOW]) for r in sample]))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

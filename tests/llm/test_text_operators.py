@@ -240,6 +240,17 @@ def test_tagger_finds_held_out_and_disguised_spans(spark):
     assert personal_data.find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_disguised_addresses_are_read_and_cut_spans_joined():
+    prose = "the and there over tion " * 9
+    # The addresses are made up; the last is longer than a window's stride on both sides.
+    for value in ("jane.doe(at)example.com", "peter at example dot org", f"{'long.name.' * 7}x(at){'host.' * 9}org"):
+        text, start, end = f"{prose}{value} {prose}", len(prose), len(prose) + len(value)
+        read = [(i, text[i:i + personal_data.WINDOW]) for i in personal_data.candidate_windows(text)]
+        tagged = [[(0, max(start - i, 0), min(end - i, personal_data.WINDOW), 1.0)]
+                  if i < end and start < i + personal_data.WINDOW else [] for i, _ in read]
+        assert {x[:3] for x in personal_data.whole_spans(read, tagged)} == {(0, start, end)}
+
+
 def test_reconciled_spans_do_not_overlap_and_weigh_most():
     spans = [(0, 0, 5, 2.0), (1, 4, 9, 3.0), (0, 9, 12, 1.0), (2, 0, 12, 3.5)]
     assert personal_data.reconcile(spans) == [(1, 4, 9), (0, 9, 12)]
