@@ -27,7 +27,7 @@ from ledgerlake.llm.char_tagger import WINDOW, CharTagger, encode, tags_of
 from ledgerlake.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-# The tagger is trained on at most this many windows, picked by a hash of their text.
+# The tagger is trained on at most this many distinct windows, picked by a hash of their text.
 MAX_WINDOWS = 1500
 STRIDE = WINDOW // 2
 _SIGN = re.compile("[0-9@]")
@@ -225,14 +225,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     without any digit or at sign in the table the tagger stays untrained and unused.
     """
     scanned = stored(scan(docs, id_col, text_col), "personal-data")
-    windows = (scanned.select("spans", F.explode("windows").alias("w")).select("spans", "w.start", "w.text")
-               .orderBy(F.xxhash64("text"), "start"))
+    inside = F.filter("spans", lambda s: (s.end > F.col("w.start")) & (s.start < F.col("w.start") + WINDOW))
+    labels = F.transform(inside, lambda s: F.struct(s.kind.alias("kind"), (s.start - F.col("w.start")).alias("start"),
+                                                    (s.end - F.col("w.start")).alias("end")))
+    # Each text once, so that copies cannot fill the sample.
+    windows = (scanned.select("spans", F.explode("windows").alias("w")).select("w.text", labels.alias("labels"))
+               .groupBy("text").agg(F.min("labels").alias("labels")).orderBy(F.xxhash64("text"), "text"))
     # Windows with an at sign written as a word are mostly plain prose, so they get a share of their own.
     signed = F.col("text").rlike(_SIGN.pattern)
     sample = windows.where(signed).limit(max_windows).collect() + windows.where(~signed).limit(max_windows // 4).collect()
-    return add_tagged(scanned, train([
-        (r["text"], [(s["kind"], s["start"] - r["start"], s["end"] - r["start"]) for s in r["spans"]
-                     if s["end"] > r["start"] and s["start"] < r["start"] + WINDOW]) for r in sample]))
+    return add_tagged(scanned, train([(r["text"], [tuple(x) for x in r["labels"]]) for r in sample]))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

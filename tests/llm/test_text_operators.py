@@ -251,6 +251,15 @@ def test_disguised_addresses_are_read_and_cut_spans_joined():
         assert {x[:3] for x in personal_data.whole_spans(read, tagged)} == {(0, start, end)}
 
 
+def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(personal_data, "train", lambda windows: seen.extend(windows) or personal_data.CharTagger(4))
+    # The phone numbers are made up.
+    docs = docs_of(spark, [f"call +1 (300) 555-{i if i < 20 else 7:04} now" for i in range(300)])
+    personal_data.find_personal_data(docs, max_windows=20)
+    assert len(seen) == len({text for text, _ in seen}) == 20 and all(spans == [(3, 5, 22)] for _, spans in seen)
+
+
 def test_reconciled_spans_do_not_overlap_and_weigh_most():
     spans = [(0, 0, 5, 2.0), (1, 4, 9, 3.0), (0, 9, 12, 1.0), (2, 0, 12, 3.5)]
     assert personal_data.reconcile(spans) == [(1, 4, 9), (0, 9, 12)]
