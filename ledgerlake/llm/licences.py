@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ TEMPLATES = [
     ("all-rights-reserved", "All rights reserved"),
 ]
 MIN_RUN = 3
+# Paragraphs of licence texts are joined up to this many words, as short ones also occur elsewhere.
+MIN_SECTION = 15
 COVERAGE = 0.8
 MAX_GAP = 8
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -53,6 +56,24 @@ def words(text: bytes) -> list[bytes]:
     return _WORD.findall(text.lower())
 
 
+def text_sections() -> list[tuple[str, str]]:
+    """The licence texts beside this module, by label, in sections of one or more paragraphs.
+
+    A partial copy of a licence so covers the sections that it holds.  The disclaimer
+    that MIT, Boost and Unlicense texts share is left out, as it names none of them.
+    """
+    out = []
+    for file in sorted((files(__package__) / "licence_texts").iterdir(), key=lambda x: x.name):
+        if file.name.endswith(".txt"):
+            section = ""
+            for paragraph in re.split(r"\n\s*\n", file.read_text("utf-8")):
+                section += f" {paragraph}"
+                if len(words(section.encode())) >= MIN_SECTION:
+                    out.append((file.name[:-4].split("_")[0], section))
+                    section = ""
+    return out
+
+
 class SuffixAutomaton:
     """A generalised suffix automaton over word sequences."""
 
@@ -176,13 +197,14 @@ _SPAN = "array<struct<start: long, end: long, label: string, coverage: double>>"
 
 
 def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                  templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+                  templates: list[tuple[str, str]] | None = None) -> DataFrame:
     """Per document ``id``, ``n_words``, ``phrases``, ``spans`` and ``score``, the best coverage.
 
-    Positions count words from 0.  Null and empty texts have no words and find nothing.
+    Without ``templates``, the standard notices and all sections of the licence texts
+    are searched.  Positions count words from 0.  Null and empty texts have no words and find nothing.
     """
     def run(batches: Iterator[pa.RecordBatch]):
-        scanner = LicenceScanner(templates)
+        scanner = LicenceScanner([*TEMPLATES, *text_sections()] if templates is None else templates)
         for batch in batches:
             rows = []
             for text in utf8(batch.column(1)):

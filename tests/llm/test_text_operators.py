@@ -155,6 +155,16 @@ def test_licence_spans_match_a_plain_search(spark):
     assert rows[2]["n_words"] == rows[3]["n_words"] == 0 and not rows[4]["spans"]
 
 
+def test_whole_licence_texts_and_their_parts_are_labelled(spark):
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    names = sorted(os.listdir(folder))
+    texts = [open(os.path.join(folder, name), encoding="utf-8").read() for name in names]
+    body = texts[names.index("mit.txt")].split("\n\n")[1]
+    rows = {r["id"]: r for r in licences.scan_licences(docs_of(spark, [*texts, f"some code {body} more code"])).collect()}
+    for i, name in enumerate([*names, "mit.txt"]):
+        assert {s["label"] for s in rows[i]["spans"]} == {name[:-4].split("_")[0]} and rows[i]["score"] == 1, name
+
+
 def test_language_scores_match_plain_counts(spark):
     rng = random.Random(7)
     texts = [" ".join(rng.choices(["The", "cat", "sat", "on", f"w{i}", f"w{i % 9}"], k=rng.choice([1, 9, 60]))) for i in range(90)]
