@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.session import work_path
@@ -28,3 +29,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shared_files(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder on shared storage, for tasks that write files of their own, and its path there."""
+    return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if not folder.startswith("file://") else folder)

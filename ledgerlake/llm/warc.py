@@ -18,13 +18,12 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.llm.batches import shuffle_width, stored, utf8
+from ledgerlake.llm.batches import shared_files, shuffle_width, stored, utf8
 from ledgerlake.session import work_path
 from ledgerlake.sources.tables import read_table
 
@@ -72,15 +71,11 @@ def read_records(stream) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
-def _files(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(folder.replace("file:/", "file:///", 1) if not folder.startswith("file://") else folder)
-
-
 class _Archive:
     """The files of one shard: gzip members, rolled by compressed size."""
 
     def __init__(self, folder: str, shard: int, file_bytes: int):
-        self.system, self.folder = _files(folder)
+        self.system, self.folder = shared_files(folder)
         self.shard, self.file_bytes, self.out, self.closed = shard, file_bytes, None, []
 
     def add(self, record: bytes) -> None:
@@ -128,7 +123,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     """
     pages = pages.select(F.col(id_col).alias("page"), F.col(url_col).cast("string").alias("url"), F.col(html_col).cast("string"))
     shards = shards or shuffle_width(pages.sparkSession)
-    _files(folder)[0].create_dir(_files(folder)[1], recursive=True)
+    shared_files(folder)[0].create_dir(shared_files(folder)[1], recursive=True)
     keys = stored(_digests(pages, False).select("page", "digest", "bytes", "place"), "page-digests")
     originals = keys.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.max("page").alias("original"))
     # What each record revisits travels to its shard beside the payloads, which so move only once.
@@ -180,7 +175,7 @@ def read_archives(manifest: DataFrame, folder: str, id_type: str = "long") -> Da
     def run(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for name in batch.column(0).to_pylist():
-                system, path = _files(folder)
+                system, path = shared_files(folder)
                 rows = []
                 with system.open_input_stream(f"{path}/{name}", compression=None) as raw, \
                         gzip.GzipFile(fileobj=io.BufferedReader(raw)) as stream:
@@ -203,7 +198,8 @@ def read_archives(manifest: DataFrame, folder: str, id_type: str = "long") -> Da
         return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 5, [*kinds, kinds[0]])],
                                           names=names)
 
-    return (manifest.select("file").repartition("file").mapInArrow(
+    width = shuffle_width(manifest.sparkSession)
+    return (manifest.repartitionById(width, F.pmod(F.xxhash64("file"), F.lit(width)).cast("int")).select("file").mapInArrow(
         run, f"page_id {id_type}, payload_bytes long, payload_digest string, record_type string, refers_to {id_type}"))
 
 
