@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm.batches import shared_files, shuffle_width, stored
-from ledgerlake.llm.encoding import encoder, in_groups
+from ledgerlake.llm.encoding import encoder, text_groups
 from ledgerlake.llm.wavelet import TokenFile, write_matrix
 from ledgerlake.session import work_path
 from ledgerlake.sources.tables import read_table
@@ -47,33 +47,33 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_token: i
         model = spark.sparkContext.broadcast(file.read())
     system, path = shared_files(folder)
     system.create_dir(path, recursive=True)
-    end = np.array([] if end_token is None else [end_token], "<u4").tobytes()
+    end = np.array([] if end_token is None else [end_token], "<u4")
 
     def run(batches: Iterator[pa.RecordBatch]):
         encode, task, number = encoder(model.value), TaskContext.get(), 0
-        ids, tokens, size = [], [], 0
+        ids, tokens, ends, size = [], [], [], 0
 
         def close() -> pa.RecordBatch:
             system, path = shared_files(folder)
             name = f"tokens-{task.partitionId():06d}-{number:05d}.wm"
             temporary = f"{path}/_temporary-{name}-{task.taskAttemptId()}"
-            ends = np.cumsum([len(x) // 4 for x in tokens])
-            documents = pa.table({"id": pa.concat_arrays(ids), "end": pa.array(ends, pa.int64())})
+            documents = pa.table({"id": pa.concat_arrays(ids), "end": np.cumsum(np.concatenate(ends))})
             with system.open_output_stream(temporary, compression=None) as out:
-                n_bytes = write_matrix(np.frombuffer(b"".join(tokens), "<u4"), documents, out)
+                n_bytes = write_matrix(np.concatenate(tokens), documents, out)
             system.move(temporary, f"{path}/{name}")
-            row = task.partitionId(), number, name, len(tokens), int(ends[-1]), n_bytes
+            row = task.partitionId(), number, name, len(documents), size, n_bytes
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds)], names=names)
 
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for part in in_groups(texts):
-                ids.append(batch.column(0)[part.start:part.stop])
-                tokens += [x + end for x in encode(texts[part])]
-                size += sum(map(len, tokens[-(part.stop - part.start):])) // 4
+            for part, texts in text_groups(batch.column(1)):
+                ids.append(batch.column(0)[part])
+                found = [x for text in encode(texts) for x in (text, end)]
+                tokens.append(np.concatenate(found))
+                ends.append(np.fromiter(map(len, found), np.int64, len(found)).reshape(-1, 2).sum(1))
+                size += len(tokens[-1])
                 if size >= file_tokens:
                     yield close()
-                    ids, tokens, size, number = [], [], 0, number + 1
+                    ids, tokens, ends, size, number = [], [], [], 0, number + 1
         if tokens:
             yield close()
 

@@ -43,7 +43,7 @@ def write_matrix(tokens: np.ndarray, documents: pa.Table, out) -> int:
         counts = np.add.reduceat(ones, np.arange(0, len(ones), BLOCK_BITS), dtype=np.int64) if len(ones) else np.empty(0, np.int64)
         ranks.append(np.cumsum(counts) - counts)
         zeros.append(int(len(ones) - counts.sum()))
-        values = np.concatenate([values[~ones], values[ones]])
+        values = np.concatenate([values[np.flatnonzero(~ones)], values[np.flatnonzero(ones)]])
     table = io.BytesIO()
     with pa.ipc.new_stream(table, documents.schema, options=pa.ipc.IpcWriteOptions(compression=_CODEC)) as writer:
         writer.write_table(documents)
@@ -149,7 +149,7 @@ class TokenFile:
             packed = np.concatenate([self._load(level, b) for b in range(self.ends.shape[1])] or [np.empty(0, np.uint8)])
             ones = np.unpackbits(packed, count=self.size).astype(bool)
             above = np.empty(self.size, kind)
-            above[~ones] = values[:self.zeros[level]]
-            above[ones] = values[self.zeros[level]:] | kind(1 << (len(self.zeros) - 1 - level))
+            above[np.flatnonzero(~ones)] = values[:self.zeros[level]]
+            above[np.flatnonzero(ones)] = values[self.zeros[level]:] | kind(1 << (len(self.zeros) - 1 - level))
             values = above
         return values.astype("<u4")

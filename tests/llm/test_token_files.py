@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import types as T
 
 from ledgerlake.llm import token_files
-from ledgerlake.llm.encoding import encoder, in_groups
+from ledgerlake.llm.encoding import encoder, text_groups
 from ledgerlake.llm.wavelet import TokenFile, write_matrix
 
 TEXTS = ["it's  a\n\n test \t of 123  things ", "<|endoftext|> inside", "a\xa0b　 c", " ", "", None, "x" * 5000, "ünï 😀 çà",
@@ -45,11 +45,13 @@ def test_matrix_answers_like_a_plain_array(size, top):
 def test_encoded_words_join_to_the_ids_of_the_library():
     with open(tokenizer_path(), "rb") as file:
         data = file.read()
-    texts = [text or "" for text in TEXTS]
     for plain in (False, True):
         encode = encoder(data, plain)
-        assert encode(texts) == encode(texts) == [ids.tobytes() for ids in encode.ids(texts)]
-    assert [texts[part] for part in in_groups(texts, 100)] and sum(part.stop - part.start for part in in_groups(texts, 100)) == len(texts)
+        expected = [ids.tolist() for ids in encode.ids([text or "" for text in TEXTS])]
+        for size in (10, 1 << 20):
+            groups = list(text_groups(pa.array(TEXTS), size))
+            assert [i for part, _ in groups for i in range(part.start, part.stop)] == list(range(len(TEXTS)))
+            assert [ids.tolist() for _, texts in groups for ids in encode(texts)] == expected
 
 
 def test_files_hold_all_documents_in_order(spark, tmp_path):
