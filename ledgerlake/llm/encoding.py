@@ -96,14 +96,14 @@ class TextEncoder:
     tokens are text like any other.
     """
 
-    def __init__(self, data: bytes, plain_specials: bool = False):
+    def __init__(self, data: bytes, plain_specials: bool = False, limit: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
         self.model = Tokenizer.from_buffer(data)
         self.model.no_truncation()
         self.model.no_padding()
         self.model.encode_special_tokens = plain_specials
-        self.known = Remembered(self._learn)
+        self.known = Remembered(self._learn, limit)
         spec = json.loads(data)
         split = spec.get("pre_tokenizer") or {}
         self.by_word = (split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
