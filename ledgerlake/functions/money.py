@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,9 +32,23 @@ def rounded(col: str | Column, places: int = 0) -> Column:
     return F.round(_c(col), places).cast(T.DecimalType(38, places))
 
 
+def ratio(part: str | Column, whole: str | Column, places: int) -> Column:
+    """``part / whole`` rounded half up once, as decimal(38, places); NULL when ``whole`` is 0 or NULL.
+
+    Both are decimals or whole numbers.  A decimal division rounds by itself, so the
+    whole quotient is taken in units of the last place and twice the remainder
+    decides on one more.
+    """
+    units, divisor = (c.cast(T.DecimalType(38, 4)) for c in (_c(part) * F.lit(10 ** places), _c(whole)))
+    rest = F.try_mod(units, divisor)
+    sign = F.when((units < 0) == (divisor < 0), 1).otherwise(-1)
+    quotient = F.try_divide(units - rest, divisor).cast("decimal(38,0)") + F.when(F.abs(rest) * 2 >= F.abs(divisor), sign).otherwise(0)
+    return (quotient.cast("decimal(38,0)") * F.lit(Decimal(1).scaleb(-places))).cast(T.DecimalType(38, places))
+
+
 def pct(part: str | Column, whole: str | Column, places: int = 2) -> Column:
     """``part / whole * 100`` rounded half up; NULL when ``whole`` is 0 or NULL."""
-    return rounded(F.try_divide(_c(part) * F.lit(100), _c(whole)), places)
+    return ratio(_c(part) * F.lit(100), whole, places)
 
 
 def amt_vnd() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounts import (aging_bucket, flow_category, product_line,
                                            product_name)
-from ledgerlake.functions.money import MONEY, amt_vnd, pct, rounded
+from ledgerlake.functions.money import MONEY, amt_vnd, pct, ratio, rounded
 from ledgerlake.functions.epoch import load_time
 from ledgerlake.plans.silver import live
 
@@ -45,12 +45,11 @@ def revenue_by_product(lines: DataFrame, headers: DataFrame, now=None) -> DataFr
         F.sum("doc_amt").alias("revenue"),
         F.sum("doc_lines").alias("num_line_items"),
         F.count(F.lit(1)).alias("num_transactions"))
-    agg = agg.withColumn("avg_amt", F.try_divide(F.col("revenue"), F.col("num_line_items")))
     return agg.select(
         "product_line", product_name("product_line").alias("product_name"),
         "company_code", "cost_center", "fiscal_year", "fiscal_period", "posting_month",
         rounded("revenue").alias("revenue_vnd"), "num_line_items", "num_transactions",
-        rounded("avg_amt").alias("avg_revenue_per_line"),
+        ratio("revenue", "num_line_items", 0).alias("avg_revenue_per_line"),
         load_time(now).alias("_gold_computed_at"))
 
 

@@ -114,7 +114,7 @@ def revenue_month_over_month(rev: DataFrame) -> DataFrame:
                                     "yyyy-MM").alias("posting_month"),
                       F.col("revenue").alias("prev"))
     j = per.join(prev, ["product_line", "posting_month"], "left")
-    growth = rounded(F.try_divide(F.col("revenue"), F.col("prev")) * 100 - 100, 2)
+    growth = pct(F.col("revenue") - F.col("prev"), "prev")
     return j.select("product_line", "posting_month", rounded("revenue").alias("revenue_vnd"),
                     rounded("prev").alias("prev_revenue_vnd"), growth.alias("growth_pct"))
 

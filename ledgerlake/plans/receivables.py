@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounts import aging_bucket, term_days
-from ledgerlake.functions.money import MONEY, TOTAL, open_amount, pct, round_product, rounded
+from ledgerlake.functions.money import MONEY, TOTAL, open_amount, pct, ratio, round_product
 from ledgerlake.operators.windows import prefix_before
 
 def _zero():
@@ -103,7 +103,7 @@ def days_sales_outstanding(items: DataFrame, as_of, window_days: int = 90) -> Da
         F.coalesce(F.sum(F.when(~F.col("status").eqNullSafe("PAID"), open_amount())), _zero()).cast(TOTAL)
         .alias("outstanding"),
         F.coalesce(F.sum(F.when(recent, F.col("amount"))), _zero()).cast(TOTAL).alias("sales_90d"))
-    dso = rounded(F.try_divide(F.col("outstanding") * window_days, F.col("sales_90d")), 1)
+    dso = ratio(F.col("outstanding") * window_days, "sales_90d", 1)
     return agg.withColumn("dso_days", dso)
 
 
@@ -171,7 +171,7 @@ def revaluation(items: DataFrame, rates: DataFrame) -> DataFrame:
             .select("ar_id", "currency", remaining.cast(MONEY).alias("remaining"), "amount", "amount_vnd"))
     # One rate per quoted currency: a bounded broadcast.
     j = base.join(F.broadcast(rates.select("currency", "rate_vnd")), "currency")
-    booked = F.round(F.col("remaining") * F.col("amount_vnd") / F.col("amount"), 0).cast("double")
+    booked = ratio(F.col("remaining") * F.col("amount_vnd"), "amount", 0).cast("double")
     revalued = round_product("remaining", "rate_vnd", 0)
     return j.select("ar_id", "currency", F.col("remaining").cast("double").alias("remaining"),
                     booked.alias("booked_vnd"), revalued.alias("revalued_vnd"),
