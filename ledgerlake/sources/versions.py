@@ -1,20 +1,28 @@
 """Versioned tables: write everything first, then publish it with one small manifest.
 
-A publication writes its tables to a new folder and then a manifest that lists
+A publication writes its tables to new folders and then a manifest that lists
 them.  Readers follow the newest finished manifest, so they see the old tables
-until all new ones are complete, and a failed run changes nothing for them.
+until all new ones are complete, and a failed run changes nothing for them.  A
+table may be split into parts, for example months; then a new version writes only
+the parts that changed and lists the others where earlier versions wrote them.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerlake.sources.sinks import write_table
 
-MANIFEST = "name string, path string, rows bigint, mark bigint, schema string"
+# ``rows`` counts what the version wrote; ``path`` is the folder that holds all ``folders``.
+MANIFEST = "name string, path string, folders array<string>, rows bigint, mark bigint, schema string"
+# The value of a folder name for NULL.
+NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
 def numbered_folders(spark: SparkSession, path: str, prefix: str, finished: bool = True) -> list[int]:
@@ -35,8 +43,7 @@ def numbered_folders(spark: SparkSession, path: str, prefix: str, finished: bool
     return sorted(found)
 
 
-def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
-            partition_by: list[str] | None = None, mark: int = 0) -> dict[str, int]:
+def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame], mark: int = 0) -> dict[str, int]:
     """Write ``tables`` as a new version below ``root`` and switch readers to it; return their row counts.
 
     ``mark`` is stored with the version, for example the last batch it holds.
@@ -45,9 +52,43 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     rows = []
     for name, df in tables.items():
         path = f"{root}/tables/version={version}/{name}"
-        rows.append((name, path, write_table(df, path, partition_by), mark, df.schema.json()))
+        rows.append((name, path, [path], write_table(df, path), mark, df.schema.json()))
+    _switch(spark, root, rows)
+    return {name: count for name, _, _, count, *_ in rows}
+
+
+def publish_parts(spark: SparkSession, root: str, tables: dict[str, tuple[DataFrame, list[str], Iterable | None]],
+                  mark: int = 0) -> dict[str, int]:
+    """Replace parts of ``tables`` in a new version below ``root``; return how many rows were written.
+
+    Each table comes with the columns that split it into folders and the values of
+    the first one whose rows are replaced, ``None`` for the whole table.  Tables that
+    are not named stay as they are.
+    """
+    last, rows = published(spark, root), []
+    for name, (df, columns, replaced) in tables.items():
+        path, run = f"{root}/parts/{name}", f"_written={uuid.uuid4().hex[:12]}"
+        count = write_table(df.withColumn("_written", F.lit(run.split("=")[1])), path, [columns[0], "_written", *columns[1:]], mode="append")
+        gone = None if replaced is None else {f"{columns[0]}={NULL_PART if value is None else value}" for value in replaced}
+        kept = [folder for folder in (last[name]["folders"] if name in last and gone is not None else [])
+                if folder.rsplit("/", 2)[1] not in gone]
+        rows.append((name, path, kept + _folders_of(spark, path, run), count, mark, df.schema.json()))
+    _switch(spark, root, [*rows, *(tuple(row) for name, row in last.items() if name not in tables)])
+    return {name: count for name, _, _, count, *_ in rows}
+
+
+def _folders_of(spark: SparkSession, path: str, run: str) -> list[str]:
+    """The folders ``<part>/<run>`` below ``path``."""
+    jvm = spark.sparkContext._jvm.org.apache.hadoop.fs
+    fs = jvm.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(jvm.Path(path)) if status.isDirectory()]
+    return [folder for name in sorted(names) if fs.exists(jvm.Path(folder := f"{path}/{name}/{run}"))]
+
+
+def _switch(spark: SparkSession, root: str, rows: list[tuple]) -> None:
+    """Make ``rows`` the manifest that readers follow."""
+    version = max(numbered_folders(spark, f"{root}/published", "version", finished=False), default=0) + 1
     spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(f"{root}/published/version={version}")
-    return {name: count for name, _, count, *_ in rows}
 
 
 def published(spark: SparkSession, root: str) -> dict[str, Row]:
@@ -62,4 +103,7 @@ def published(spark: SparkSession, root: str) -> dict[str, Row]:
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the current version, with the columns it was published with, also when it is empty."""
     table = published(spark, root)[name]
-    return spark.read.schema(StructType.fromJson(json.loads(table["schema"]))).parquet(table["path"])
+    schema = StructType.fromJson(json.loads(table["schema"]))
+    if not table["folders"]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", table["path"]).parquet(*table["folders"]).select(*schema.names)

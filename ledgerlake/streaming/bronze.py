@@ -2,8 +2,9 @@
 
 One checkpointed query per topic, so a failing topic does not stop the
 others.  Payloads are stored unparsed.  A redelivered message (same topic,
-partition and offset) lands once, however late it comes: each batch is compared
-with the landed rows of its own offset range.
+partition and offset) lands once, however late it comes.  For that each batch keeps
+the intervals of offsets that have landed so far, usually one per partition, so no
+batch reads landed messages again.
 """
 
 from __future__ import annotations
@@ -11,12 +12,11 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlake.sources.bronze import ALL_TOPICS, topic_name
-from ledgerlake.sources.tables import exists
 from ledgerlake.sources.versions import numbered_folders
 
 LOG = logging.getLogger(__name__)
@@ -34,21 +34,46 @@ def kafka_columns(raw: DataFrame) -> DataFrame:
                       F.col("timestamp").alias("kafka_timestamp"))
 
 
+def merged_intervals(intervals: DataFrame, groups: list[str]) -> DataFrame:
+    """The intervals ``first`` to ``last`` of each group, with those joined that touch or overlap."""
+    by_start = Window.partitionBy(*groups).orderBy("first", "last")
+    reached = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("first") <= reached + 1, 0).otherwise(1)
+    return (intervals.withColumn("opens", opens).withColumn("run", F.sum("opens").over(by_start))
+            .groupBy(*groups, "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run"))
+
+
+def landed_intervals(spark: SparkSession, path: str, below: int) -> DataFrame | None:
+    """The offsets that the batches before ``below`` have landed; None if there are none."""
+    done = [batch for batch in numbered_folders(spark, f"{path}/_offsets", "batch_id") if batch < below]
+    return spark.read.parquet(f"{path}/_offsets/batch_id={done[-1]}") if done else None
+
+
 def land_new(batch: DataFrame, path: str, batch_id: int, keys: list[str]) -> DataFrame:
     """Write the rows of a batch that no earlier batch has landed; return them as stored.
 
-    Each batch has its own folder, which a replay replaces.
+    ``keys`` are the offset and what it belongs to.  Each batch has its own folder,
+    which a replay replaces.
     """
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(keys)
-    if exists(spark, path):
-        low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-        landed = (spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-                  .where(F.col("kafka_offset").between(low, high)))
-        fresh = fresh.join(landed.select(*keys).distinct(), keys, "left_anti").select(*batch.columns)
+    spark, groups = batch.sparkSession, [key for key in keys if key != "kafka_offset"]
+    fresh, known = batch.dropDuplicates(keys), landed_intervals(spark, path, batch_id)
+    if known is not None:
+        # Only intervals that reach into the batch's own offsets matter: none, unless messages come again.
+        span = batch.groupBy(*groups).agg(F.min("kafka_offset").alias("low"), F.max("kafka_offset").alias("high"))
+        near = (known.join(span, groups).where("last >= low AND first <= high").groupBy(*groups)
+                .agg(F.collect_list(F.struct("first", "last")).alias("_landed")))
+        again = F.exists("_landed", lambda x: F.col("kafka_offset").between(x["first"], x["last"]))
+        fresh = fresh.join(near, groups, "left").where(~F.coalesce(again, F.lit(False))).select(*batch.columns)
     target = f"{path}/batch_id={batch_id}"
     fresh.write.mode("overwrite").parquet(target)
-    return spark.read.schema(batch.schema).parquet(target)
+    stored = spark.read.schema(batch.schema).parquet(target)
+    # Neighbouring offsets are joined in blocks first, so that no task sorts a whole partition's messages.
+    offset = F.col("kafka_offset")
+    landed = merged_intervals(stored.where(offset.isNotNull()).select(
+        *groups, F.floor(offset / 10_000).alias("block"), offset.alias("first"), offset.alias("last")), [*groups, "block"]).drop("block")
+    both = landed if known is None else known.unionByName(landed)
+    merged_intervals(both, groups).coalesce(1).write.mode("overwrite").parquet(f"{path}/_offsets/batch_id={batch_id}")
+    return stored
 
 
 def landing_frame(messages: DataFrame, topic: str) -> DataFrame:

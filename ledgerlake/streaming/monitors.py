@@ -1,8 +1,9 @@
 """Live monitors: counts over landed events and a streaming rate table.
 
-Every micro-batch lands its new events, stores their counts under the batch's
-number and publishes the sum over all batches, so a restarted query continues
-without double counting and late events are counted like others.
+Every micro-batch lands its new events, adds their counts to the totals of the
+batch before and stores the sum under its own number.  Readers take the newest
+finished totals, a restarted query continues without double counting, and late
+events are counted like others.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from ledgerlake.operators.conform import line_rules
 from ledgerlake.operators.rules import flag
 from ledgerlake.sources.bronze import parsed_payload
 from ledgerlake.sources.tables import exists
+from ledgerlake.sources.versions import numbered_folders
 from ledgerlake.streaming.bronze import MESSAGE_KEY, land_new
 
 def quarantine_counts(lines: DataFrame) -> DataFrame:
@@ -45,20 +47,26 @@ def topic_arrivals(messages: DataFrame) -> DataFrame:
 
 def _start(events: DataFrame, root: str, name: str, keys: list[str], count, groups: list[str],
            available_now: bool, trigger: str) -> StreamingQuery:
-    """Land each event once, count every batch's new events, and publish the sum of all batches."""
+    """Land each event once and add every batch's new events to the totals."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = land_new(batch, f"{root}/landed/{name}", batch_id, keys)
-        partial = f"{root}/partial/{name}"
-        count(fresh).write.mode("overwrite").parquet(f"{partial}/batch_id={batch_id}")
-        parts = batch.sparkSession.read.parquet(partial).drop("batch_id")
-        measures = [(F.max if c.startswith("max_") else F.sum)(c).alias(c) for c in parts.columns if c not in groups]
-        parts.groupBy(*groups).agg(*measures).write.mode("overwrite").parquet(f"{root}/{name}")
+        totals, path = count(land_new(batch, f"{root}/landed/{name}", batch_id, keys)), f"{root}/{name}"
+        measures = [(F.max if c.startswith("max_") else F.sum)(c).alias(c) for c in totals.columns if c not in groups]
+        done = [n for n in numbered_folders(batch.sparkSession, path, "batch_id") if n < batch_id]
+        if done:
+            totals = totals.unionByName(batch.sparkSession.read.parquet(f"{path}/batch_id={done[-1]}"))
+        totals.groupBy(*groups).agg(*measures).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
     writer = events.writeStream.foreachBatch(merge).option("checkpointLocation", f"{root}/checkpoints/{name}")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 
 
+def read_counts(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The newest finished totals of a monitor."""
+    path = f"{root}/{name}"
+    return spark.read.parquet(f"{path}/batch_id={numbered_folders(spark, path, 'batch_id')[-1]}")
+
+
 def start_quarantine_counts(lines: DataFrame, root: str, available_now: bool = True,
                             trigger: str = "1 minute") -> StreamingQuery:
     return _start(lines, root, "quarantine_counts", ["kafka_partition", "kafka_offset"], quarantine_counts,

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pyarrow.parquet as pq
 
 from ledgerlake.jobs import silver as JS
 from ledgerlake.jobs import streams
 from ledgerlake.operators.conform import GENERAL_LEDGER
+from ledgerlake.streaming import bronze as SB
 from ledgerlake.streaming import monitors as M
 from ledgerlake.streaming import silver as SS
 from ledgerlake.streaming.sources import table_stream
@@ -68,7 +70,7 @@ def test_quarantine_counts_restart_without_double_counting(spark, small_folder,
     root = str(tmp_path / "resumed")
     M.start_quarantine_counts(table_stream(spark, src, "gl_line_changes", 1), root).awaitTermination()
     M.start_quarantine_counts(table_stream(spark, src, "gl_line_changes", 1), root).awaitTermination()
-    resumed = spark.read.parquet(f"{root}/quarantine_counts")
+    resumed = M.read_counts(spark, root, "quarantine_counts")
     assert same(full, resumed)
     # Batch recomputation: every distinct non-delete event, first true rule.
     from pyspark.sql import functions as F
@@ -104,3 +106,22 @@ def test_bronze_landing_lands_each_message_once(spark, small_folder, tmp_path):
     assert landed.count() == raw.dropDuplicates(keys).count()
     cols = ["topic", "kafka_key", "raw_payload", "kafka_partition", "kafka_offset"]
     assert same(landed.select(*cols), raw.dropDuplicates(keys).select(*cols))
+
+
+def test_late_redeliveries_land_once_without_reading_history(spark, tmp_path):
+    """Offsets in random batches, with gaps, repeats and a replayed batch; earlier messages are unreadable when the last comes."""
+    rng, path = random.Random(2), str(tmp_path / "landed")
+    sent = [(p, o) for p in range(3) for o in [*range(0, 40), *range(19_995, 20_020)]]
+    batches = [rng.sample(sent, 60) for _ in range(4)] + [sent]
+    seen: set[tuple[int, int]] = set()
+    for number, batch in enumerate(batches):
+        rows = spark.createDataFrame([*batch, *batch[:5]], "kafka_partition int, kafka_offset long")
+        if number == 4:
+            for file in (tmp_path / "landed").glob("batch_id=*/*.parquet"):
+                file.write_bytes(b"made unreadable for the test")
+        for _ in range(1 + number % 2):  # a replay gives the same rows
+            landed = {tuple(row) for row in SB.land_new(rows, path, number, ["kafka_partition", "kafka_offset"]).collect()}
+            assert landed == set(batch) - seen
+        seen |= landed
+    state = SB.landed_intervals(spark, path, 5).orderBy("kafka_partition", "first").collect()
+    assert [tuple(row) for row in state] == [(p, *x) for p in range(3) for x in [(0, 39), (19_995, 20_019)]]
