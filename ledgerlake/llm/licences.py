@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from importlib.resources import files
 
 import numpy as np
@@ -158,17 +159,18 @@ class LicenceScanner:
                 at = at[codes[at + i] == code]
             phrases += [(int(i), label) for i in at]
         # Only stretches whose every three words occur in a template can hold a long match.
-        hits = np.flatnonzero(np.isin(self._run(codes), self.runs)) if len(codes) >= MIN_RUN else np.empty(0, int)
-        runs = defaultdict(list)
+        runs = self._run(codes) if len(codes) >= MIN_RUN and len(self.runs) else np.empty(0, int)
+        hits = np.flatnonzero(self.runs[np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)] == runs)
+        found_in = defaultdict(list)
         for part in np.split(hits, np.flatnonzero(np.diff(hits) > 1) + 1) if len(hits) else []:
             first, stretch = int(part[0]), codes[part[0]:part[-1] + MIN_RUN].tolist()
             stats = [*self.automaton.matches(stretch), (len(stretch), 0, 0)]
             for (at, state, length), (_, _, after) in zip(stats, stats[1:]):
                 if length >= MIN_RUN and after <= length:  # it cannot be extended
                     for template, end in self.automaton.ends[state]:
-                        runs[template].append((first + at + 1 - length, first + at + 1, end + 1 - length, end + 1))
+                        found_in[template].append((first + at + 1 - length, first + at + 1, end + 1 - length, end + 1))
         spans, best = [], 0.0
-        for template, matches in runs.items():
+        for template, matches in found_in.items():
             for start, end, covered in self._chains(sorted(matches)):
                 share = covered / self.sizes[template]
                 best = max(best, share)
@@ -193,6 +195,12 @@ class LicenceScanner:
         yield from ((x[0], x[1], x[3]) for x in open_chains)
 
 
+@lru_cache(maxsize=1)
+def standard_scanner() -> LicenceScanner:
+    """A scanner for the standard notices and all sections of the licence texts, built once per worker process."""
+    return LicenceScanner([*TEMPLATES, *text_sections()])
+
+
 _SPAN = "array<struct<start: long, end: long, label: string, coverage: double>>"
 
 
@@ -204,7 +212,7 @@ def scan_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     are searched.  Positions count words from 0.  Null and empty texts have no words and find nothing.
     """
     def run(batches: Iterator[pa.RecordBatch]):
-        scanner = LicenceScanner([*TEMPLATES, *text_sections()] if templates is None else templates)
+        scanner = standard_scanner() if templates is None else LicenceScanner(templates)
         for batch in batches:
             rows = []
             for text in utf8(batch.column(1)):

@@ -2,8 +2,8 @@
 
 A source's documents are put in a random but repeatable order and laid end to
 end, up to twice.  The mix takes the words from the start up to the source's
-target, so only the last document is cut.  That stretch consists of blocks of
-equal length.  The number of blocks of each source that an output shard gets
+target; the document that lies across it is taken if that ends nearer the target.
+Documents are never cut.  That stretch consists of blocks of equal length.  The number of blocks of each source that an output shard gets
 comes from a splitting tree: each node draws half of its blocks at random
 without replacement, which is a multivariate hypergeometric draw, until each
 leaf holds one shard's quotas.  A source's blocks are then permuted and handed
@@ -15,6 +15,8 @@ source and slice of its order are held together.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +26,13 @@ from ledgerlake.sources.tables import read_table
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_REPEATS = 2
-SHARDS = 16
+# An output shard holds about half this many words to this many, at any size of the mix.
+SHARD_WORDS = 1 << 23
 BLOCKS_PER_SHARD = 64
+# Of very many shards each gets fewer blocks, but at least one, since all blocks are dealt out together.
+MAX_BLOCKS = 1 << 20
 SLICES = 1024
 SEED = 20
-_BLANK = r"[\x20\x09-\x0D]+"
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -71,7 +75,7 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float =
             .select("source", "source_size", F.least("full", F.col("weight") * F.col("level")).alias("target")))
 
 
-def split_blocks(quotas: DataFrame, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
+def split_blocks(quotas: DataFrame, shards: int, seed: int = SEED) -> DataFrame:
     """For each ``source`` the shard of each of its ``blocks``, as an array in block order.
 
     ``shards`` is a power of two.  Each level of the tree orders a node's blocks
@@ -95,21 +99,22 @@ def split_blocks(quotas: DataFrame, shards: int = SHARDS, seed: int = SEED) -> D
     return leaves.select("source", F.expr(permuted).alias("shards"))
 
 
-def mix(measured: DataFrame, shards: int = SHARDS, blocks_per_shard: int = BLOCKS_PER_SHARD, seed: int = SEED,
-        **shares) -> DataFrame:
-    """Add ``source_size``, ``target`` and ``pieces`` to measured documents.
+def mix(measured: DataFrame, shards: int | None = None, blocks_per_shard: int = BLOCKS_PER_SHARD, seed: int = SEED,
+        **shares) -> tuple[DataFrame, int]:
+    """Add ``source_size``, ``target`` and ``pieces`` to measured documents; also returns the number of shards.
 
     ``pieces`` holds a struct (``shard``, ``words``) for each time the document is
-    taken; ``words`` is below its size only where the source's target ends.  A
-    document without words is never taken.
+    taken, always whole.  A document without words is never taken.  The number of
+    shards is a power of two and follows from the sum of all targets if not given.
+    Repeated rows count each.
     """
     slices = measured.groupBy("source", "slice").agg(F.sum("size").alias("words"))
-    sources = targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), **shares)
-    total = F.sum("target").over(Window.partitionBy())
-    sources = (sources.withColumn("block", F.greatest(F.lit(1), F.ceil(total / (shards * blocks_per_shard))))
-               .withColumn("goal", F.round("target").cast("long"))
+    sources = stored(targets(slices.groupBy("source").agg(F.sum("words").alias("source_size")), **shares), "mix-sources")
+    total = sources.agg(F.sum("target")).first()[0] or 0.0
+    shards = shards or 1 << max(int(total) // SHARD_WORDS, 0).bit_length()
+    block = max(1, math.ceil(total / (shards * max(1, min(blocks_per_shard, MAX_BLOCKS // shards)))))
+    sources = (sources.withColumn("block", F.lit(block)).withColumn("goal", F.round("target").cast("long"))
                .withColumn("blocks", F.ceil(F.col("goal") / F.col("block"))))
-    sources = stored(sources, "mix-sources")
     split = split_blocks(sources.where("blocks > 0").select("source", "blocks"), shards, seed)
     before = F.sum("words").over(Window.partitionBy("source").orderBy("slice")) - F.col("words")
     first = "int((start + {lap} * source_size) div block)"
@@ -126,35 +131,32 @@ def mix(measured: DataFrame, shards: int = SHARDS, blocks_per_shard: int = BLOCK
     for lap in range(MAX_REPEATS):
         at = f"(p.start + offset + {lap} * source_size)"
         pieces.append(f"named_struct('shard', get(lap{lap}, int({at} div block - (p.start + {lap} * source_size) div block)), "
-                      f"'words', greatest(0, least(m.size, goal - {at})))")
-    return placed.alias("m").join(plan.alias("p"), F.expr("m.source <=> p.source AND m.slice = p.slice")).select(
+                      f"'words', if(2 * {at} + m.size <= 2 * goal, m.size, 0L))")
+    mixed = placed.alias("m").join(plan.alias("p"), F.expr("m.source <=> p.source AND m.slice = p.slice")).select(
         "m.row", "m.source", "m.size", "m.place", "source_size", "target",
         F.expr(f"filter(array({', '.join(pieces)}), x -> x.words > 0)").alias("pieces"))
+    return mixed, shards
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source",
                     text_col: str = "text", seed: int = SEED) -> DataFrame:
-    """The mix itself: each taken document once per time it is taken.
+    """The mix itself: each taken document once per time it is taken, always whole.
 
-    Adds ``mix_shard`` and ``mix_words`` to the columns of ``docs``; each shard lies
-    in one partition, in random order.  A document that is cut at the end of its
-    source's target keeps its first words, joined by single spaces.
+    Adds ``mix_shard`` and ``mix_words`` to the columns of ``docs``, or replaces those
+    of an earlier mix; each shard lies in one partition, in random order.
     """
-    piece = mix(measure(docs, id_col, source_col, text_col, seed=seed), seed=seed).select(
-        "row", "size", "place", F.posexplode("pieces").alias("lap", "piece"))
-    text = F.col("row").getField(text_col)
-    words = F.filter(F.split(text, _BLANK), lambda word: word != "")
-    cut = F.when(F.col("piece.words") < F.col("size"),
-                 F.array_join(F.slice(words, F.lit(1), F.col("piece.words").cast("int")), " ")).otherwise(text)
-    columns = [(cut if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns]
+    docs = docs.drop("mix_shard", "mix_words")
+    mixed, shards = mix(measure(docs, id_col, source_col, text_col, seed=seed), seed=seed)
     drawn = F.xxhash64(F.lit(seed), "lap", "place")
-    return (piece.repartition("piece.shard").sortWithinPartitions("piece.shard", drawn)
-            .select(*columns, F.col("piece.shard").alias("mix_shard"), F.col("piece.words").alias("mix_words")))
+    return (mixed.select("row", "place", F.posexplode("pieces").alias("lap", "piece")).repartitionById(shards, F.col("piece.shard"))
+            .sortWithinPartitions(drawn)
+            .select(*[F.col("row").getField(c).alias(c) for c in docs.columns], F.col("piece.shard").alias("mix_shard"),
+                    F.col("piece.words").alias("mix_words")))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """For every document its size, its source's size and target, and the words taken from it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
     measured = stored(measure(docs, keep_rows=False), "mix-sizes")
-    return mix(measured).select("row.doc_id", "size", "source_size", "target",
+    return mix(measured)[0].select("row.doc_id", "size", "source_size", "target",
                                 F.aggregate("pieces", F.lit(0).cast("long"), lambda a, x: a + x.words).alias("taken"))

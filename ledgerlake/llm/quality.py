@@ -3,8 +3,8 @@
 A document is preferred to another when its quality label is higher.  The chance
 that it is preferred is a logistic function of the difference of the two scores,
 and a score is linear in features of the whole text.  So the weights come from a
-logistic regression on feature differences.  The threshold is the quantile of the
-training scores at the share of documents with the low label.
+logistic regression on feature differences.  The threshold is a quantile of the
+scores of all documents: about the share of the low label, where scores are sparsest.
 """
 
 from __future__ import annotations
@@ -75,6 +75,12 @@ class QualityModel:
     def raw(self, rows: np.ndarray) -> np.ndarray:
         return (rows - self.centre) / self.scale @ self.weights
 
+    def raw_column(self, rows: DataFrame) -> DataFrame:
+        """The raw score of each row of a table with ``features``, in the one column ``raw``."""
+        weights = self.weights / self.scale
+        terms = F.zip_with("features", F.array(*map(F.lit, weights.tolist())), lambda x, weight: x * weight)
+        return rows.select(F.aggregate(terms, F.lit(-float(self.centre @ weights)), lambda total, x: total + x).alias("raw"))
+
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Scores from 0 to 1; ``CUT`` lies exactly at the threshold."""
         shifted = self.raw(rows) - self.threshold + np.log(CUT / (1 - CUT))
@@ -82,7 +88,7 @@ class QualityModel:
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, penalty: float = 1.0, seed: int = 9) -> QualityModel:
-    """Fit on preference pairs drawn from ``rows``; without both labels every score equals ``CUT``."""
+    """Weights from preference pairs drawn from ``rows``, all 0 without both labels; the threshold stays at 0."""
     good, bad = np.flatnonzero(labels > 0.5), np.flatnonzero(labels < 0.5)
     width = len(FEATURES)
     if not len(good) or not len(bad):
@@ -98,23 +104,32 @@ def fit(rows: np.ndarray, labels: np.ndarray, pairs: int = PAIRS, penalty: float
         model.weights = model.weights - step / max(1.0, np.abs(step).max())
         if np.abs(step).max() < 1e-6:
             break
-    raw = np.sort(model.raw(rows))
-    low = len(bad) * len(rows) // (len(good) + len(bad))
-    model.threshold = float((raw[low - 1] + raw[min(low, len(raw) - 1)]) / 2)
     return model
 
 
 def train(rows: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> QualityModel:
     """Fit on documents ``(id, features)`` and ``labels`` ``(doc_id, quality)``.
 
-    Only ids whose CRC-32 is not divisible by ``FOLDS`` are used, at most ``limit``.
+    Only ids whose CRC-32 is not divisible by ``FOLDS`` are used, at most ``limit``; the
+    threshold comes from all documents.  Without both labels every score equals ``CUT``.
     Null labels and ids whose labels disagree say nothing and are left out.
     """
     known = (labels.where(~held_out("doc_id")).groupBy(F.col("doc_id").alias("id"))
              .agg(F.avg(F.col("quality").cast("double")).alias("quality")).where("quality in (0, 1)"))
     sample = rows.join(known, "id").orderBy(F.xxhash64("id"), "id").limit(limit).collect()
-    return fit(np.array([r["features"] for r in sample]).reshape(-1, len(FEATURES)),
-               np.array([r["quality"] for r in sample]))
+    labels = np.array([r["quality"] for r in sample])
+    model = fit(np.array([r["features"] for r in sample]).reshape(-1, len(FEATURES)), labels)
+    if model.weights.any():
+        model.threshold = sparsest_quantile(model.raw_column(rows), float(np.mean(labels < 0.5)))
+    return model
+
+
+def sparsest_quantile(scores: DataFrame, share: float, spread: float = 0.02, steps: int = 40) -> float:
+    """The middle of the widest gap between neighbouring quantiles within ``spread`` of ``share``."""
+    shares = np.clip(np.linspace(share - spread, share + spread, steps + 1), 0, 1).tolist()
+    found = np.array(scores.agg(F.percentile_approx("raw", shares, 10_000)).first()[0])
+    widest = int(np.argmax(np.diff(found)))
+    return float((found[widest] + found[widest + 1]) / 2)
 
 
 def held_out(id_col: str):

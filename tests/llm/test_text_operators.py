@@ -76,7 +76,7 @@ def test_mix_meets_targets_and_splits_blocks_exactly(spark):
     texts = [None, ""] + ["w " * rng.choice([1, 30, 400]) for _ in range(400)]
     docs = docs_of(spark, texts, ["a", "b", "b", "b", "c", None])
     measured = mixing.measure(docs)
-    rows = mixing.mix(measured, shards=4, blocks_per_shard=8).select("row.doc_id", "source", "size", "target", "source_size", "pieces").collect()
+    rows = mixing.mix(measured, shards=4, blocks_per_shard=8)[0].select("row.doc_id", "source", "size", "target", "source_size", "pieces").collect()
     assert len(rows) == len(texts) + 1
     sizes, taken, goal = collections.Counter(), collections.Counter(), {}
     shards = collections.Counter()
@@ -96,15 +96,26 @@ def test_mix_meets_targets_and_splits_blocks_exactly(spark):
             break
         target |= {s: 2 * left.pop(s) for s in full}
     target |= {s: weight[s] * level for s in left}
-    assert all(abs(goal[s] - target[s]) < 1e-6 and abs(taken[s] - target[s]) <= 1 for s in sizes)
+    assert all(abs(goal[s] - target[s]) < 1e-6 and abs(taken[s] - target[s]) <= 201 for s in sizes)
     assert max(shards.values()) < 1.6 * min(shards.values())
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns[:5] == docs.columns
-    assert mixed.where("size(filter(split(text, ' '), x -> x <> '')) <> mix_words").count() == 0
+    whole = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert all(r["text"] == whole[r["doc_id"]] and len(r["text"].split()) == r["mix_words"] for r in mixed.collect())
+    assert mixing.mixed_documents(mixed).columns == mixed.columns  # a mix can be mixed again
     assert sorted(mixed.collect(), key=str) == sorted(mixing.mixed_documents(docs.repartition(7)).collect(), key=str)
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_shards_follow_the_size_of_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1000)
+    mixed = mixing.mixed_documents(docs_of(spark, ["w " * 50] * 200, ["a", "b"]))
+    sizes = [r[1] for r in mixed.groupBy("mix_shard").agg(F.sum("mix_words")).collect()]
+    assert sum(sizes) == 15_004 and len(sizes) == 16 and max(sizes) < 2000
+    places = mixed.select("mix_shard", F.spark_partition_id().alias("partition")).distinct().collect()
+    assert len(places) == len({r["partition"] for r in places}) == 16
+
+
 def test_quality_orders_held_out_documents(spark):
     rng = random.Random(9)
     words = [f"word{i}" for i in range(500)]
@@ -119,6 +130,8 @@ def test_quality_orders_held_out_documents(spark):
     assert min(score[i] for i in held if i < 150) > max(score[i] for i in held if 150 <= i < 210)
     kept = quality.keep_good(docs, model)
     assert kept.columns == docs.columns and 145 <= kept.where("doc_id < 150").count() and kept.where("doc_id between 150 and 209").count() <= 3
+    # The threshold follows the scores of all documents, not only the labelled ones.
+    assert quality.train(rows.where("id < 140 OR id >= 150"), labels, limit=60).threshold != model.threshold
     untrained = quality.train(rows, labels.limit(0))
     assert quality.keep_good(docs, untrained).count() == docs.count()
 
