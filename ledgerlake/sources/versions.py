@@ -91,19 +91,28 @@ def _switch(spark: SparkSession, root: str, rows: list[tuple]) -> None:
     spark.createDataFrame(rows, MANIFEST).coalesce(1).write.parquet(f"{root}/published/version={version}")
 
 
-def published(spark: SparkSession, root: str) -> dict[str, Row]:
-    """The manifest rows of the current version by table name; empty before the first one."""
-    done = numbered_folders(spark, f"{root}/published", "version")
-    if not done:
+def published(spark: SparkSession, root: str, version: int | None = None) -> dict[str, Row]:
+    """The manifest rows of a version, by default the current one, by table name; empty before the first one."""
+    version = version or current_version(spark, root)
+    if not version:
         return {}
-    return {row["name"]: row for row in
-            spark.read.schema(MANIFEST).parquet(f"{root}/published/version={done[-1]}").collect()}
+    return {row["name"]: row for row in spark.read.schema(MANIFEST).parquet(f"{root}/published/version={version}").collect()}
 
 
-def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the current version, with the columns it was published with, also when it is empty."""
-    table = published(spark, root)[name]
+def current_version(spark: SparkSession, root: str) -> int:
+    """The number of the version that readers follow; 0 before the first one."""
+    return max(numbered_folders(spark, f"{root}/published", "version"), default=0)
+
+
+def read_folders(spark: SparkSession, table: Row, folders: Iterable[str]) -> DataFrame:
+    """Some of the folders of a published table, with the columns it was published with."""
     schema = StructType.fromJson(json.loads(table["schema"]))
-    if not table["folders"]:
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table["path"]).parquet(*table["folders"]).select(*schema.names)
+    return spark.read.schema(schema).option("basePath", table["path"]).parquet(*folders).select(*schema.names)
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table of the current version, also when it is empty."""
+    table = published(spark, root)[name]
+    return read_folders(spark, table, table["folders"])
