@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.epoch import as_timestamp
 from ledgerlake.functions.money import round_product
+from ledgerlake.operators.asof import as_of_join
 
 # VND per USD assumed when a snapshot has no usable VND quote.
 DEFAULT_VND_PER_USD = 25000.0
@@ -106,3 +107,33 @@ def with_vnd_rate(df: DataFrame, rates: DataFrame, currency: str = "currency") -
     joined = df.join(F.broadcast(table), F.col(currency) == F.col("_rate_currency"), "left")
     return joined.withColumn("rate", F.coalesce(F.col("_rate"), F.lit(1.0))) \
         .drop("_rate_currency", "_rate")
+
+
+def with_rate_on(df: DataFrame, snapshots: DataFrame, day: str, rate: str = "rate", rate_time: str = "rate_time") -> DataFrame:
+    """Attach the VND rate of the row's ``currency`` that was valid on ``day``, and the time of its snapshot.
+
+    VND has rate 1 and no time.  Without an earlier rate both are NULL; later rates are never used.
+    """
+    history = cross_rates(snapshots).where(F.col("currency") != "VND")
+    joined = as_of_join(df, history, "currency", day, "snapshot_at", "vnd_per_unit", "_quote")
+    return joined.withColumns({
+        rate: F.when(F.col("currency") == "VND", F.lit(1.0)).otherwise(F.col("_quote.vnd_per_unit")),
+        rate_time: F.col("_quote.snapshot_at")}).drop("_quote")
+
+
+def missing_amounts(lines: DataFrame, headers: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """VND amounts of posted lines that have none, at the rate valid on the posting date."""
+    missing = lines.where(F.col("amount_vnd").isNull()).select("gl_id", "txn_id", "amount")
+    rows = with_rate_on(missing.join(headers.select("txn_id", "currency", "posting_date"), "txn_id"), snapshots, "posting_date")
+    return rows.select("gl_id", "currency", "posting_date", F.col("amount").cast("double").alias("amount"), "rate", "rate_time",
+                       round_product("amount", "rate", 2).alias("amount_vnd"))
+
+
+def realised_gains(items: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Exchange gain or loss of settled foreign-currency items; ``items`` has ``item_type`` (AR or AP) and ``item_id``."""
+    settled = items.where((F.col("status") == "PAID") & F.col("cleared_date").isNotNull() & (F.col("paid_amount") > 0)
+                          & F.col("currency").isin(QUOTED_CURRENCIES))
+    rated = with_rate_on(with_rate_on(settled, snapshots, "invoice_date", "booked_rate"), snapshots, "cleared_date", "settled_rate")
+    gain = F.col("paid_amount") * (F.col("settled_rate") - F.col("booked_rate"))
+    return rated.select("item_type", "item_id", "currency", "paid_amount", "booked_rate", "settled_rate",
+                        F.when(F.col("item_type") == "AP", -gain).otherwise(gain).alias("realised_gain"))
