@@ -10,6 +10,9 @@ from ledgerlake.jobs.silver import RULE_CHECKED, all_quarantine, report_date
 from ledgerlake.operators.conform import SPECS
 from ledgerlake.plans import quality as Q
 from ledgerlake.plans import silver as S
+from ledgerlake.plans.statistics import column_sketches, merged_statistics
+from ledgerlake.session import work_path
+from ledgerlake.sources.sinks import write_batch
 from ledgerlake.sources.tables import read_changes, read_changes_or_empty, read_table
 
 
@@ -108,3 +111,29 @@ def table_profile(spark: SparkSession, folder: str, tables=None) -> DataFrame:
                                           "data_type string, column_count int")
     return meta.join(counts, "table_name").select(
         "table_name", "column_name", "ordinal", "data_type", "row_count", "column_count")
+
+
+CHANGE_LOGS = ["gl_line_changes", "txn_header_changes", "receivable_changes", "payable_changes", "intercompany_changes",
+               "customer_changes", "vendor_changes"]
+
+
+def add_statistics(df: DataFrame, table_name: str, path: str, batch_id: int) -> None:
+    """Store the column sketches of new rows under their batch's number, which a repeated batch replaces."""
+    write_batch(column_sketches(df, table_name), f"{path}/{table_name}", batch_id)
+
+
+def stored_statistics(spark: SparkSession, path: str, tables: list[str]) -> DataFrame:
+    """The statistics of all batches stored so far."""
+    return merged_statistics(spark.read.parquet(*[f"{path}/{name}/batch_id=*" for name in tables]))
+
+
+def column_statistics(spark: SparkSession, folder: str, tables: list[str] | None = None, path: str | None = None,
+                      batch_id: int = 0) -> DataFrame:
+    """Missing values, distinct values and spread of each column of the change tables.
+
+    The sketches are stored below ``path``, so that later batches can be added to them.
+    """
+    path, tables = path or work_path(spark, "column-statistics"), tables or CHANGE_LOGS
+    for name in tables:
+        add_statistics(read_table(spark, folder, name), name, path, batch_id)
+    return stored_statistics(spark, path, tables)
