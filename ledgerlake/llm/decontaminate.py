@@ -160,17 +160,18 @@ def benchmark_windows(items: DataFrame, id_col: str = "item_id", text_col: str =
             for item, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
                 words = template(text)
                 width = min(WINDOW, len(words.hashes))
-                total = len(words.hashes) - width + 1
-                rows += [(item, h, i, words.slots(i, width), total, width) for at, found in (words.windows(width) if width else ())
+                total, plain = len(words.hashes) - width + 1, bool((words.kinds == 0).any())
+                rows += [(item, h, i, words.slots(i, width), total, width, plain) for at, found in (words.windows(width) if width else ())
                          for i, h in zip(at.tolist(), found.view(np.int64).tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 6, [
-                    batch.schema.field(0).type, pa.int64(), pa.int32(), pa.list_(pa.string()), pa.int32(), pa.int32()])],
-                names=["item", "hash", "at", "slots", "windows", "width"])
+                [pa.array(x, t) for x, t in zip(zip(*rows) if rows else [[]] * 7, [
+                    batch.schema.field(0).type, pa.int64(), pa.int32(), pa.list_(pa.string()), pa.int32(), pa.int32(), pa.bool_()])],
+                names=["item", "hash", "at", "slots", "windows", "width", "plain"])
 
     schema = T.StructType([T.StructField("item", items.schema[id_col].dataType), T.StructField("hash", T.LongType()),
                            T.StructField("at", T.IntegerType()), T.StructField("slots", T.ArrayType(T.StringType())),
-                           T.StructField("windows", T.IntegerType()), T.StructField("width", T.IntegerType())])
+                           T.StructField("windows", T.IntegerType()), T.StructField("width", T.IntegerType()),
+                           T.StructField("plain", T.BooleanType())])
     return items.select(F.col(id_col), F.col(text_col).cast("string")).distinct().mapInArrow(run, schema)
 
 
@@ -207,7 +208,8 @@ def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
 
     Columns: ``doc_id``, ``item_id``, ``first_word`` (of the passage's template),
     ``similarity`` (share of the item's windows found) and ``changed`` (number of
-    placeholders with another value than in the item).  Null and empty texts, in
+    placeholders with another value than in the item).  An item without a plain word,
+    such as ``42``, is found only with its own values.  Null and empty texts, in
     either table, match nothing; repeated rows are reported once.
     """
     spark = docs.sparkSession
@@ -248,7 +250,8 @@ def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
                            T.StructField("word", T.IntegerType()), T.StructField("seen", T.ArrayType(T.StringType()))])
     found = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(run, schema)
     pairs = F.filter(F.arrays_zip("slots", "seen"), lambda x: x.slots.isNotNull())
-    alignments = (found.join(known, "hash").groupBy("doc", "item", (F.col("word") - F.col("at")).alias("start")).agg(
+    # An item of placeholders alone would match everything of their kinds, so its values must be unchanged.
+    alignments = (found.join(known, "hash").where(F.col("plain") | (F.col("slots") == F.col("seen"))).groupBy("doc", "item", (F.col("word") - F.col("at")).alias("start")).agg(
                       F.min("word").alias("first_word"), F.first("windows").alias("windows"),
                       F.collect_set("at").alias("found"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
                   .where(_one_to_one(F.col("slots"))))

@@ -65,6 +65,12 @@ def test_items_are_found_in_any_case_and_after_any_text(spark):
     assert found == [(1, 1, 0), (2, 1, 0), (3, 1, 1), (4, 2, 0), (5, 2, 0)]
 
 
+def test_items_without_plain_words_need_their_own_values(spark):
+    items = spark.createDataFrame([(1, "42"), (2, "3 8 12 7 9 15"), (3, "to 7")], "item_id int, text string")
+    texts = ["I have 7 apples here", "the answer is 42 again", "sums of 3 8 12 7 9 15 here", "sums of 2 4 6 8 10 11 here", "from 5 to 9"]
+    assert {(r["doc_id"], r["item_id"]) for r in decontaminate.leaks(docs_of(spark, texts), items).collect()} == {(1, 1), (2, 2), (4, 3)}
+
+
 def test_word_hashes_do_not_depend_on_what_stands_around_them():
     text = "Übung macht den Meister, 1,250.5 km weit! " * 60_000  # several pieces long
     words = decontaminate.template(text.encode())
@@ -274,6 +280,14 @@ def test_disguised_addresses_are_read_and_cut_spans_joined():
         assert {x[:3] for x in personal_data.whole_spans(read, tagged)} == {(0, start, end)}
 
 
+def test_long_stretches_take_time_in_proportion():
+    text = "7 " * 2_000_000
+    windows = [(i, text[i:i + personal_data.WINDOW]) for i in range(0, len(text) - personal_data.WINDOW, personal_data.STRIDE)]
+    # The tagged digits are made up; each window has one that stands alone.
+    found = personal_data.whole_spans(windows, [[(3, 2, 3, 1.0)]] * len(windows))
+    assert len(found) == len(windows)
+
+
 def test_copies_do_not_fill_the_training_sample(spark, monkeypatch):
     seen = []
     monkeypatch.setattr(personal_data, "train", lambda windows: seen.extend(windows) or personal_data.CharTagger(4))
