@@ -46,8 +46,8 @@ def test_budget_tolerance_only_in_account_view(spark):
                                  {"gl_id": 2, "account_id": "6412", "debit_credit": "D", "amount": 110.0,
                                   "amount_vnd": 110.0, "cost_center": "B"}))
     budget = spark.createDataFrame(
-        [("A", 2024, 10, "6411", Decimal("100")), ("B", 2024, 10, "6412", Decimal("100")),
-         ("C", 2024, 10, "6413", Decimal("100"))],
+        [("A", 2024, 5, "6411", Decimal("100")), ("B", 2024, 5, "6412", Decimal("100")),
+         ("C", 2024, 5, "6413", Decimal("100"))],
         "cost_center string, fiscal_year int, month int, account_code string, budget_amount decimal(18,2)")
     flags = {r["cost_center"]: r["status_flag"] for r in G.budget_variance_by_account(budget, lines, heads).collect()}
     assert flags == {"A": "ON_TRACK", "B": "ON_TRACK", "C": "UNDER_BUDGET"}

@@ -57,16 +57,16 @@ def test_null_txn_ids_are_all_quarantined(spark):
 def test_header_decoding(spark):
     df = events(spark, "transactions", {"_updated_at": 1_700_000_000_000_000})
     row = S.silver_table(df, SPECS["transactions"], AS_OF).first()
-    assert row["posting_date"] == dt.date(2024, 10, 4)
-    assert row["posting_month"] == "2024-10"
+    assert row["posting_date"] == dt.date(2024, 5, 7)
+    assert row["posting_month"] == "2024-05"
     assert row["_updated_at"] == dt.datetime(2023, 11, 14, 22, 13, 20)
-    assert row["total_debit"] == Decimal("1000000.00")
+    assert row["total_debit"] == Decimal("812500.00")
 
 
 def test_receivable_rules(spark):
     got = labels(spark, "accounts_receivable",
                  {"customer_id": None}, {"amount": -100.0, "paid_amount": -200.0}, {"status": "CANCELLED"},
-                 {"paid_amount": 10_000_000.0}, {"paid_amount": 5_000_000.0},
+                 {"paid_amount": 700_000.0}, {"paid_amount": 640_000.0},
                  {"amount": -5.0, "paid_amount": 0.0}, {"status": "open"}, {"status": "DISPUTED"},
                  {"invoice_date": 20088}, {"invoice_date": 20089}, {"paid_amount": None, "amount": 1.0})
     assert got == ["NULL_CUSTOMER_ID", "NEGATIVE_AMOUNT", "INVALID_STATUS", "PAID_EXCEEDS_AMOUNT", None,
@@ -89,18 +89,18 @@ def test_payable_rules(spark):
 
 def test_open_balance_and_aging(spark):
     cases = [{"overdue_days": d} for d in [-1, 0, 1, 30, 31, 60, 61, 90, 91, None]]
-    cases += [{"status": "PAID", "overdue_days": 120, "paid_amount": 5_000_000.0},
-              {"paid_amount": 2_000_000.0}, {"amount_vnd": None}]
+    cases += [{"status": "PAID", "overdue_days": 120, "paid_amount": 640_000.0},
+              {"paid_amount": 150_000.0}, {"amount_vnd": None}]
     df = events(spark, "accounts_receivable", *[{"ar_id": i + 1, **c} for i, c in enumerate(cases)])
     rows = {r["ar_id"]: r for r in S.silver_table(df, SPECS["accounts_receivable"], AS_OF).collect()}
     buckets = [rows[i + 1]["aging_bucket"] for i in range(10)]
     assert buckets == ["CURRENT", "CURRENT", "1_30_DAYS", "1_30_DAYS", "31_60_DAYS", "31_60_DAYS",
                        "61_90_DAYS", "61_90_DAYS", "OVER_90_DAYS", "OVER_90_DAYS"]
     assert rows[11]["aging_bucket"] == "PAID"
-    assert rows[12]["outstanding_amount"] == Decimal("3000000.00")
+    assert rows[12]["outstanding_amount"] == Decimal("490000.00")
     assert rows[13]["outstanding_vnd"] is None
-    ap = events(spark, "accounts_payable", {"paid_amount": 1_000_000.0})
-    assert S.silver_table(ap, SPECS["accounts_payable"], AS_OF).first()["outstanding_amount"] == Decimal("2000000.00")
+    ap = events(spark, "accounts_payable", {"paid_amount": 90_000.0})
+    assert S.silver_table(ap, SPECS["accounts_payable"], AS_OF).first()["outstanding_amount"] == Decimal("180000.00")
 
 
 def test_ledger_rules(spark):
