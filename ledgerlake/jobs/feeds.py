@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from ledgerlake.jobs.silver import report_date
 from ledgerlake.operators import fx
 from ledgerlake.operators.conform import conform_headers
-from ledgerlake.plans.invoices import suspected_duplicates
+from ledgerlake.plans.invoices import postable, posting_lines, suspected_duplicates
 from ledgerlake.session import work_path
 from ledgerlake.sources import bronze as BR
 from ledgerlake.sources import budget as B
 from ledgerlake.sources import invoices as I
-from ledgerlake.sources.sinks import write_messages
+from ledgerlake.sources.sinks import write_messages, write_table
 from ledgerlake.sources.tables import read_table
+from ledgerlake.sources.versions import publish, read_published
 
 BUDGET_RECORD_COLUMNS = ["budget_id", "fiscal_year", "month", "cost_center", "account_code",
                          "budget_amount", "currency", "status", "updated_date", "version", "source"]
@@ -30,6 +31,27 @@ def invoice_csv_ingest(spark: SparkSession, folder: str, now=None) -> DataFrame:
     return I.ingest(read_table(spark, folder, "invoice_csv"), now)
 
 
+def invoice_posting(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Post invoice files to the general ledger; invoices that can't be posted are set aside with a reason.
+
+    Both tables, ``postings`` and ``rejected``, appear together as a new version below
+    ``target`` (by default a new folder under the checkpoint root).  A repeated run
+    replaces them, so nothing is posted twice.
+    """
+    target = target or work_path(spark, "invoice-postings")
+    checked = work_path(spark, "checked-invoices")
+    write_table(postable(read_table(spark, folder, "invoice_csv")), checked)
+    invoices = spark.read.parquet(checked)
+    publish(spark, target, {"postings": posting_lines(invoices.where("reason IS NULL")),
+                            "rejected": invoices.where("reason IS NOT NULL")})
+    return read_published(spark, target, "postings")
+
+
+def payload_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Fields and value types in each topic's raw messages, so that source schema changes are noticed."""
+    return BR.field_inventory(read_table(spark, folder, "bronze_messages"))
+
+
 def keyed_json_publish(spark: SparkSession, folder: str, now=None, target: str | None = None,
                        fmt: str = "json", **options) -> DataFrame:
     """Publish each ingested invoice row as a keyed JSON message; return what was sent.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,9 @@ from ledgerlake.plans import ledger as L
 from ledgerlake.plans import silver as S
 from ledgerlake.plans import statements
 from ledgerlake.plans.intercompany import reconcile
+from ledgerlake.session import work_path
 from ledgerlake.sources.tables import read_changes, read_table
+from ledgerlake.sources.versions import publish_parts, read_published
 
 
 def _remaining_lines(spark, folder):
@@ -157,6 +161,32 @@ def vat_return(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
     return statements.vat_return(*_lines_and_posted(spark, folder, as_of))
 
 
+def balance_sheet(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Balance sheet per company at the end of every month, with any imbalance shown."""
+    return statements.balance_sheet(*_lines_and_posted(spark, folder, as_of), read_table(spark, folder, "chart_of_accounts"))
+
+
+def cash_flow_statement(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Monthly cash flow per company, read from the cash accounts themselves."""
+    return statements.cash_flow_statement(*_lines_and_posted(spark, folder, as_of))
+
+
+def year_end_close(spark: SparkSession, folder: str, as_of=None, target: str | None = None) -> DataFrame:
+    """Close every fiscal year that has ended: write its closing entries and return them.
+
+    The entries are stored by year below ``target`` (by default a new folder under the
+    checkpoint root).  A repeated run replaces the entries of the years it closes and
+    leaves other years alone.
+    """
+    day = dt.date.fromisoformat(str(report_date(as_of)))
+    last_year = day.year if (day.month, day.day) == (12, 31) else day.year - 1
+    entries = statements.closing_entries(*_lines_and_posted(spark, folder, as_of),
+                                         read_table(spark, folder, "chart_of_accounts"), last_year)
+    target = target or work_path(spark, "closing-entries")
+    publish_parts(spark, target, {"entries": (entries, ["fiscal_year"], range(last_year + 1))})
+    return read_published(spark, target, "entries")
+
+
 def intercompany_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What group companies book against each other, and where the two sides disagree."""
     return reconcile(current_rows(read_table(spark, folder, "intercompany_changes"), "item_id"))

@@ -40,6 +40,11 @@ def open_item_aging_as_of(spark: SparkSession, folder: str, as_of=None) -> DataF
     return R.open_item_aging(_items(spark, folder), report_date(as_of))
 
 
+def aging_roll_rates(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Monthly moves of open receivables between aging buckets, as the basis for bad-debt provisions."""
+    return R.aging_roll_rates(read_changes(spark, folder, "accounts_receivable"), report_date(as_of))
+
+
 def oldest_open_items(spark: SparkSession, folder: str, k: int = 500) -> DataFrame:
     """The k open or partly paid receivables due first."""
     return R.oldest_open(_items(spark, folder), k)

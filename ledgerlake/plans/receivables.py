@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.accounts import aging_bucket, term_days
-from ledgerlake.functions.money import MONEY, TOTAL, open_amount, pct, ratio, round_product
+from ledgerlake.functions.epoch import days_to_date, month_key
+from ledgerlake.functions.money import MONEY, TOTAL, money, open_amount, pct, ratio, round_product
+from ledgerlake.operators.cdc import is_delete, latest_per_key
 from ledgerlake.operators.windows import prefix_before
 
 def _zero():
@@ -193,3 +195,34 @@ def unapplied(payments: DataFrame, items: DataFrame, doc_type: str) -> DataFrame
     return (j.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("txn_id", F.lit(doc_type).alias("doc_type"), "reference", "posting_date",
                     F.col("total_debit").alias("amount"), "reason"))
+
+
+def aging_roll_rates(changes: DataFrame, as_of) -> DataFrame:
+    """How open receivables moved between aging buckets, or were settled, from one month end to the next.
+
+    Only the newest event of an item in each month counts, placed by its commit time
+    and not its arrival.  It holds until the item's next such event, so items without
+    events in a month still age.  Months whose successor ends after ``as_of`` are left out.
+    """
+    month = F.trunc(F.date_from_unix_date(F.floor(F.col("__ts_ms") / 86_400_000).cast("int")), "month")
+    last = F.add_months(F.trunc(F.date_add(_date(as_of), 1), "month"), -2)  # the last month that has a complete successor
+    newest = latest_per_key(changes.where("__ts_ms IS NOT NULL").withColumn("_month", month), ["ar_id", "_month"])
+    is_open = ~is_delete() & F.coalesce(F.col("status").isin(OPEN_STATUSES), F.lit(False))
+    states = newest.select("ar_id", "_month", is_open.alias("is_open"), days_to_date("due_date").alias("due"),
+                           (money("amount") - F.coalesce(money("paid_amount"), F.lit(0).cast(MONEY))).alias("outstanding"))
+    order = Window.partitionBy("ar_id").orderBy("_month")
+    held = states.withColumns({"next_month": F.lead("_month").over(order), "next_open": F.lead("is_open").over(order),
+                               "next_due": F.lead("due").over(order)}).where("is_open")
+    until = F.least(F.add_months("next_month", -1), last)
+    months = held.where(F.col("_month") <= until).withColumn("month", F.explode(F.sequence("_month", until, F.expr("interval 1 month"))))
+    following = F.add_months("month", 1)
+    replaced = F.coalesce(F.col("next_month") == following, F.lit(False))
+
+    def bucket(end: Column, due: Column) -> Column:
+        return aging_bucket(F.datediff(F.last_day(end), due))
+
+    to_bucket = F.when(replaced & ~F.col("next_open"), "SETTLED").otherwise(
+        bucket(following, F.when(replaced, F.col("next_due")).otherwise(F.col("due"))))
+    return (months.groupBy(month_key("month").alias("month"), bucket(F.col("month"), F.col("due")).alias("from_bucket"),
+                           to_bucket.alias("to_bucket"))
+            .agg(F.count(F.lit(1)).alias("num_items"), F.sum("outstanding").cast(TOTAL).alias("outstanding")))
