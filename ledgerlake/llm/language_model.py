@@ -8,7 +8,9 @@ unigram probabilities.
 Counting and look-ups of single words move in packed arrays: each group of texts
 sends one array per slice of the hash space.  Words above a fixed share of all
 tokens, of which there can only be ``1 / HEAVY_SHARE``, are broadcast with their
-exact counts; all other words are looked up where their slice was counted.
+exact counts; all other words are looked up where their slice was counted.  The
+filter is broadcast up to a size budget; beyond it, it stays in its slices and the
+n-grams of each group of texts are probed there, with the same scores.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from ledgerlake.sources.tables import read_table
 
 HEAVY_SHARE = 1e-5
 BITS_PER_ENTRY = 8
+# Largest filter, in bytes, that is broadcast; every Python worker holds a copy.
+FILTER_BUDGET = 256 << 20
 # Weight of the unigram probability, as a number of pseudo-counts.
 SMOOTHING = 500.0
 FOLDS, TEST_FOLD = 7, 2
@@ -115,8 +119,8 @@ class CountFilter:
         self.offsets = np.cumsum(self.sizes) - self.sizes
         self.shift = np.uint64(65 - len(slices).bit_length())
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Estimated counts: the middle of the highest level below which none is missing."""
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """The highest level of each entry below which none is missing."""
         levels, alive = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
         part = (hashes >> self.shift).astype(np.int64) if len(self.sizes) > 1 else np.zeros(len(hashes), np.int64)
         for level in range(1, 63):
@@ -125,7 +129,22 @@ class CountFilter:
             if not len(alive):
                 break
             levels[alive] = level
-        return _COUNT_OF_LEVEL[levels]
+        return levels
+
+    def counts(self, hashes: np.ndarray) -> np.ndarray:
+        """Estimated counts: the middle of each entry's level."""
+        return _COUNT_OF_LEVEL[self.levels(hashes)]
+
+
+def log_chances(words: np.ndarray, both: np.ndarray, owner: np.ndarray, n: int, mass: float, smoothing: float) -> np.ndarray:
+    """Log10 probability of each of ``n`` texts from the counts of its tokens and token pairs.
+
+    The last token is an end token, whose count is also the context of each text's first one.
+    """
+    first = np.r_[True, owner[1:] != owner[:-1]]
+    context = np.where(first, words[-1], np.r_[0.0, words[:-1]])
+    chance = (np.minimum(both, context) + smoothing * (words + 1) / mass) / (context + smoothing)
+    return np.bincount(owner, np.log10(chance), n)
 
 
 _MODEL = "slice int, n_tokens long, n_words long, hashes binary, counts binary, cells binary"
@@ -169,17 +188,19 @@ def count_ngrams(docs: DataFrame, slices: int, text_col: str = "text") -> DataFr
 
 
 def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                smoothing: float = SMOOTHING) -> tuple[DataFrame, int]:
+                smoothing: float = SMOOTHING, filter_budget: int = FILTER_BUDGET) -> tuple[DataFrame, int]:
     """Score ``docs`` by a model of ``training``; also returns the number of training tokens.
 
     Columns: ``id``, ``n_tokens``, ``n_known``, ``base_score`` (exact unigram counts,
     add-one) and ``score`` (the bigram model), both as log10 probabilities.  Null and
     empty texts consist of the end token.  Without training texts every count is zero.
+    A filter of more than ``filter_budget`` bytes is not broadcast but probed slice by slice.
     """
     spark = docs.sparkSession
     slices = 1 << (4 * shuffle_width(spark) - 1).bit_length()
     model = stored(count_ngrams(training, slices, text_col), "ngram-counts")
-    total, distinct = (x or 0 for x in model.agg(F.sum("n_tokens"), F.sum("n_words")).first())
+    total, distinct, size = (x or 0 for x in model.agg(F.sum("n_tokens"), F.sum("n_words"), F.sum(F.length("cells"))).first())
+    whole = size <= filter_budget
 
     def heavy(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
@@ -193,10 +214,11 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     words = often["word"].to_numpy(np.int64).view(np.uint64)[order]
     times = often["times"].to_numpy(np.int64)[order]
     cells = [np.zeros(1, np.uint64)] * slices
-    for row in model.select("slice", "cells").toLocalIterator():
+    for row in model.select("slice", "cells").toLocalIterator() if whole else ():
         cells[row["slice"]] = np.frombuffer(row["cells"], np.uint64)
     shared = spark.sparkContext.broadcast((words, times, CountFilter(cells)))
     del cells
+    mass = total + distinct + 1
     log_total = np.log10(total + distinct + 1)
 
     def score(batches: Iterator[pa.RecordBatch]):
@@ -205,14 +227,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
             group = TaskContext.get().partitionId() << 32 | number
             found, owner = tokens(texts)
             n = len(texts)
-            distinct_words, back = np.unique(found, return_inverse=True)
-            word_counts = filter_.counts(distinct_words)
-            before, both = pairs(found, owner)
-            context = filter_.counts(np.array([_END]))[0] * (before == _END) + np.where(
-                before == _END, 0.0, np.r_[0.0, word_counts[back[:-1]]])
-            single = (word_counts[back] + 1) / (total + distinct + 1)
-            chance = (np.minimum(filter_.counts(both), context) + smoothing * single) / (context + smoothing)
-            sums = np.bincount(owner, np.log10(chance), n)
+            both, probes = pairs(found, owner)[1], []
+            if whole:
+                distinct_words, back = np.unique(found, return_inverse=True)
+                sums = log_chances(filter_.counts(distinct_words)[back], filter_.counts(both), owner, n, mass, smoothing)
+            else:
+                sums = np.zeros(n)
+                grams, places = np.unique(np.r_[found, both], return_inverse=True)
+                ends = _sliced(grams, slices)
+                probes = [(group, -3, np.r_[places, owner].astype(np.uint32).tobytes())]
+                probes += [(group, slices + i, grams[a:b].tobytes()) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
             # Frequent words are counted here, all others where their slice is.
             at = np.minimum(np.searchsorted(words, found), max(len(words) - 1, 0))
             common = words[at] == found if len(words) else np.zeros(len(found), bool)
@@ -224,6 +248,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
             out = [(group, -1, x.tobytes()) for x in [np.stack([np.bincount(owner, minlength=n), known, base, sums])]]
             out += [(group, -2, owner[rest].astype(np.uint32).tobytes())]
             out += [(group, i, found[rest[a:b]].tobytes()) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+            out += probes
             ids = pa.array([rows.column(0).to_pylist()] + [None] * (len(out) - 1), pa.list_(rows.schema.field(0).type))
             yield pa.RecordBatch.from_arrays([*_rows("group long, slice int, data binary", out).columns, ids],
                                              names=["group", "slice", "data", "ids"])
@@ -245,14 +270,33 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 rows.append((group, part, answer.astype(np.uint32).tobytes()))
             yield _rows("group long, slice int, data binary", rows)
 
+    def probe(batches: Iterator[pa.RecordBatch]):
+        """Answer each group's n-grams of a slice with their levels in the slice's part of the filter."""
+        here = part = None
+        for batch in batches:
+            rows = []
+            for number, group, data in zip(*(c.to_pylist() for c in batch.columns)):
+                if group < 0:
+                    here, part = number, CountFilter([np.frombuffer(data, np.uint64)])
+                    continue
+                grams = np.frombuffer(data, np.uint64)
+                levels = part.levels(grams) if here == number else np.zeros(len(grams))
+                rows.append((group, number, levels.astype(np.uint8).tobytes()))
+            yield _rows("group long, slice int, data binary", rows)
+
     def finish(batches: Iterator[pa.RecordBatch]):
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
         for _, members in groupby(rows, itemgetter(0)):
-            parts = list(members)  # one group of texts: its owners, its sums, then the answers by slice
-            owner = np.frombuffer(parts[0][2], np.uint32)
-            ids = parts[1][3]
-            n_tokens, known, base, sums = np.frombuffer(parts[1][2]).reshape(4, -1)
-            counts = np.frombuffer(b"".join(x[2] for x in parts[2:]), np.uint32)
+            parts = {x[1]: x for x in members}  # one group of texts: its owners, its sums, then the answers by slice
+            owner = np.frombuffer(parts[-2][2], np.uint32)
+            ids = parts[-1][3]
+            n_tokens, known, base, sums = np.frombuffer(parts[-1][2]).reshape(4, -1)
+            counts = np.frombuffer(b"".join(x[2] for i, x in parts.items() if 0 <= i < slices), np.uint32)
+            if not whole:
+                levels = np.frombuffer(b"".join(x[2] for i, x in parts.items() if i >= slices), np.uint8)
+                words, both, owners = np.frombuffer(parts[-3][2], np.uint32).reshape(3, -1)
+                found = _COUNT_OF_LEVEL[levels]
+                sums = log_chances(found[words], found[both], owners, len(ids), mass, smoothing)
             base = base + np.bincount(owner, np.log10(counts + 1.0), len(ids)) - n_tokens * log_total
             known = known + np.bincount(owner, counts > 0, len(ids))
             yield pa.RecordBatch.from_arrays(
@@ -263,10 +307,15 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     id_arrow = pa.int64() if isinstance(id_type, T.LongType) else pa.int32() if isinstance(id_type, T.IntegerType) else pa.string()
     schema = T.StructType([*T.StructType.fromDDL("group long, slice int, data binary"), T.StructField("ids", T.ArrayType(id_type))])
     scored = stored(docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(score, schema), "text-scores")
-    asked = scored.where("slice >= 0").select("slice", "group", "data", F.lit(None).cast("binary").alias("counts"))
+    asked = scored.where(F.col("slice").between(0, slices - 1)).select("slice", "group", "data", F.lit(None).cast("binary").alias("counts"))
     counted = model.select("slice", F.lit(-1).cast("long").alias("group"), F.col("hashes").alias("data"), "counts")
     answers = (asked.unionByName(counted).repartition("slice").sortWithinPartitions("slice", "group")
                .mapInArrow(look_up, "group long, slice int, data binary"))
+    if not whole:
+        filters = model.select((F.col("slice") + slices).alias("slice"), F.lit(-1).cast("long").alias("group"), F.col("cells").alias("data"))
+        answers = answers.unionByName(scored.where(F.col("slice") >= slices).select("slice", "group", "data").unionByName(filters)
+                                      .repartition("slice").sortWithinPartitions("slice", "group")
+                                      .mapInArrow(probe, "group long, slice int, data binary"))
     out = T.StructType([T.StructField("id", id_type), *T.StructType.fromDDL(
         "n_tokens long, n_known long, base_score double, score double")])
     return (scored.where("slice < 0").unionByName(answers, allowMissingColumns=True)
