@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import os
+import random
 from decimal import Decimal, InvalidOperation
 
 import pyarrow.parquet as pq
@@ -12,6 +13,8 @@ import pytest
 
 from ledgerlake.jobs import feeds, ledger, models, ops, privacy, quality, receivables, refresh
 from ledgerlake.jobs.reference import expand
+from ledgerlake.sources.budget import diff_snapshots, update_snapshot
+from ledgerlake.sources.versions import published, read_published
 from tests.conftest import duck_for
 
 AS_OF = "2026-12-31"
@@ -158,6 +161,30 @@ def test_budget_snapshot_diff(spark, folder, tmp_path):
     assert again.count() == 0
 
 
+def test_stored_snapshots_equal_a_full_comparison(spark, tmp_path):
+    rng, path = random.Random(11), str(tmp_path / "plan")
+    plan = {f"B{i}": (Decimal(rng.randint(1, 9)), rng.choice([None, "OPEN"])) for i in range(300)}
+
+    def frame(lines):
+        rows = [(key, *values) for key, values in lines.items()]
+        return spark.createDataFrame(rows, "budget_id string, budget_amount decimal(18,2), status string")
+
+    update_snapshot(spark, frame(plan), path)
+    for changes in (3, 0, 40):
+        last, plan = plan, dict(plan)
+        for key in rng.sample(sorted(plan), changes):
+            plan[key] = rng.choice([(plan[key][0] + 1, None), (plan[key][0], "CLOSED")])
+        if changes:
+            del plan[rng.choice(sorted(plan))]
+            plan[f"N{changes}"] = (Decimal(1), None)
+        before = {row["path"]: set(row["folders"]) for row in published(spark, path).values() if row["name"] == "plan"}
+        found = update_snapshot(spark, frame(plan), path)
+        assert sorted(map(str, found.collect())) == sorted(map(str, diff_snapshots(frame(last), frame(plan)).collect()))
+        after = set(published(spark, path)["plan"]["folders"])
+        assert len(after - next(iter(before.values()))) <= changes + 2 * bool(changes)  # only changed ranges are written
+        assert sorted(read_published(spark, path, "plan").drop("key_range").collect(), key=str) == sorted(frame(plan).collect(), key=str)
+
+
 def test_invoice_files_read_with_bom(spark, tmp_path):
     from ledgerlake.sources.invoices import INVOICE_COLUMNS, ingest, read_invoice_files
     # A made-up invoice file in the accounting package's layout.
