@@ -3,11 +3,11 @@
 Texts are equal when they are identical after each run of white space became
 one space.  The index works like a classic extendible hash table, built in bulk:
 
-1. every text gets a 64-bit key; the bytes of the distinct keys are summed over
-   equal slices of the key space;
-2. a directory starts with one bucket and doubles until no bucket holds more
-   than ``bucket_bytes`` (or ``MAX_DEPTH`` is reached), so each bucket is one
-   contiguous key range;
+1. every text gets a 64-bit key; the bytes that will be sent for the keys, copies
+   in different batches included, are summed over equal slices of the key space;
+2. a directory starts with one bucket and doubles until no bucket gets more than
+   ``bucket_bytes`` or an owner's even share (or ``MAX_DEPTH`` is reached), so each
+   bucket is one contiguous key range;
 3. each owner task takes a run of whole buckets of about equal weight, sorted by
    key.  Texts with the same key form a chain and are compared byte by byte.
 
@@ -32,6 +32,8 @@ from ledgerlake.sources.tables import read_table
 
 # The directory has at most 2**MAX_DEPTH entries, which bounds what the driver holds.
 MAX_DEPTH = 16
+# Spark's usual number of rows in an Arrow batch, in which copies are merged.
+BATCH_ROWS = 10_000
 _SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _RUN = re.compile(rb" {2,}")
 
@@ -101,6 +103,18 @@ def _before(a, b) -> bool:
     return a is not None and (b is None or a < b)
 
 
+def sent_bytes(keys: DataFrame) -> np.ndarray:
+    """The bytes sent for each of ``2**MAX_DEPTH`` slices of the key space: a text goes out once per batch that holds it."""
+    batches = keys.count() // BATCH_ROWS + 1
+    sizes = (keys.groupBy("text_key", "text_sha256", "text_bytes").agg(F.count("*").alias("copies"))
+             .groupBy((F.shiftright("text_key", 64 - MAX_DEPTH) + (1 << (MAX_DEPTH - 1))).alias("slot"))
+             .agg(F.sum(F.col("text_bytes") * F.least("copies", F.lit(batches))).alias("bytes")).collect())
+    weights = np.zeros(1 << MAX_DEPTH)
+    for row in sizes:
+        weights[row["slot"]] = row["bytes"]
+    return weights
+
+
 def build_index(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 bucket_bytes: int = 64 << 20, bits: int = 64) -> DataFrame:
     """Write the index of ``docs`` and return it: one whole row per distinct text.
@@ -110,14 +124,8 @@ def build_index(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", text_c
     is the result of ``text_keys`` for the same rows.
     """
     spark = docs.sparkSession
-    sizes = (keys.select("text_key", "text_sha256", "text_bytes").distinct()
-             .groupBy((F.shiftright("text_key", 64 - MAX_DEPTH) + (1 << (MAX_DEPTH - 1))).alias("slot"))
-             .agg(F.sum("text_bytes").alias("bytes")).collect())
-    weights = np.zeros(1 << MAX_DEPTH)
-    for row in sizes:
-        weights[row["slot"]] = row["bytes"]
-    buckets = grow_directory(weights, bucket_bytes)
-    width = shuffle_width(spark)
+    weights, width = sent_bytes(keys), shuffle_width(spark)
+    buckets = grow_directory(weights, min(bucket_bytes, weights.sum() / width))
     owners = _assign_owners(buckets, weights, width)
     id_at, text_at = docs.columns.index(id_col), docs.columns.index(text_col)
     n = len(docs.columns)

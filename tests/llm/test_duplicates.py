@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import components, exact_dedup, simhash
 
@@ -54,6 +55,21 @@ def test_drop_copies_keeps_columns_and_handles_an_empty_table(docs):
     assert exact_dedup.drop_copies(docs.limit(0)).count() == 0
 
 
+def test_copies_in_many_batches_are_dealt_to_all_owners(spark):
+    rows = [(i, f"text {i % 200} " + "word " * 50) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(12)
+    index = exact_dedup.build_index(docs, exact_dedup.text_keys(docs))
+    per_owner = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_owner) == 200 and len(per_owner) == 8 and max(per_owner) < 60
+
+
+def test_bytes_sent_count_copies_once_per_batch(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BATCH_ROWS", 10)
+    docs = spark.createDataFrame([(i, "often" if i < 60 else f"rare{i}") for i in range(99)], "doc_id long, text string")
+    weights = exact_dedup.sent_bytes(exact_dedup.text_keys(docs))
+    assert weights.sum() == 10 * len("often") + 39 * len("rare60")
+
+
 def test_directory_doubles_only_where_buckets_are_overfull():
     weights = np.ones(64)
     weights[5] = 100
