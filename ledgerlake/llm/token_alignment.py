@@ -8,7 +8,9 @@ vocabulary to the other.
 
 Neither tokenizer joins text across the start of a space, so each distinct word is
 aligned once.  Pairs of ids are counted in Spark: each run of texts sends every pair
-once, with the number of its documents, and gets the corpus-wide counts back.
+once, with the number of its documents, and gets the corpus-wide counts back.  They
+come as sorted rows, the pairs of a run before its documents, so that a task holds one
+run at a time, however many it gets.
 """
 
 from __future__ import annotations
@@ -144,6 +146,36 @@ def aligner(first: bytes, second: bytes) -> Aligner:
 _COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
+def finished_runs(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Add ``n_best`` and ``count_sum`` to the documents of sorted runs.
+
+    A batch has ``step``, ``place``, ``total`` and ``document``.  Run ``r`` has its pairs at
+    step ``2r``, with twice the pair's documents in ``total``, plus one for a best pair,
+    and then its documents at step ``2r + 1``, whose links are places of pairs.
+    """
+    run, totals = None, np.zeros(0, np.int64)
+    for batch in batches:
+        steps = batch.column(0).to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1).tolist(), len(steps)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start == end:
+                continue
+            if steps[start] >> 1 != run:
+                run, totals = steps[start] >> 1, np.zeros(0, np.int64)
+            part = batch.slice(start, end - start)
+            if steps[start] % 2 == 0:
+                places = part.column(1).to_numpy()
+                if places.max() >= len(totals):
+                    totals = np.append(totals, np.zeros(max(places.max() + 1, 2 * len(totals)) - len(totals), np.int64))
+                totals[places] = part.column(2).to_numpy()
+                continue
+            *columns, links = part.column(3).flatten()
+            found = totals[np.frombuffer(b"".join(links.to_pylist()), "<u4")]
+            ends = np.append(0, np.cumsum(columns[4].to_numpy()))
+            sums = (np.diff(np.append(0, np.cumsum(x))[ends]) for x in (found & 1, found >> 1))
+            yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, sums)], names=names)
+
+
 def align_documents(docs: DataFrame, first: str, second: str, id_col: str = "doc_id", text_col: str = "text",
                     group_bytes: int = GROUP_BYTES) -> tuple[DataFrame, DataFrame]:
     """Align the tokens of two tokenizers in every document; returns the documents and the pairs of ids.
@@ -165,51 +197,44 @@ def align_documents(docs: DataFrame, first: str, second: str, id_col: str = "doc
         with open(path, "rb") as file:
             data.append(file.read())
     models = spark.sparkContext.broadcast(tuple(data))
-    id_type = docs.schema[id_col].dataType
-    ids = T.StructType([T.StructField("run", T.LongType()), T.StructField("ids", T.ArrayType(id_type))])
-    schema = T.StructType([*ids, *T.StructType.fromDDL(
-        "counts array<array<long>>, digests array<string>, links binary, pairs array<long>, documents array<long>")])
+    document = T.StructType([T.StructField("id", docs.schema[id_col].dataType), *T.StructType.fromDDL(f"{_COUNTS}, links binary")])
+    schema = T.StructType([*T.StructType.fromDDL("run long, place long, pairs long, documents long"), T.StructField("document", document)])
+    out = T.StructType([*document.fields[:-1], *T.StructType.fromDDL("n_best long, count_sum long")])
 
     def find(batches: Iterator[pa.RecordBatch]):
+        """For each run of texts, a row for every pair that it links and one for every document."""
         run, task = aligner(*models.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             for part, texts in text_groups(batch.column(1), group_bytes):
                 digests, counts, n_links, links = run(texts)
                 pairs = pa.array(links).dictionary_encode()
-                links, n_pairs = pairs.indices.to_numpy(), max(len(pairs.dictionary), 1)
-                held = pa.array(np.repeat(np.arange(len(texts)), n_links) * n_pairs + links).unique().to_numpy() % n_pairs
-                row = [task, batch.column(0)[part].to_pylist(), [*counts.T.tolist(), n_links.tolist()], digests,
-                       links.astype("<u4").tobytes(), pairs.dictionary.to_pylist(), np.bincount(held, minlength=len(pairs.dictionary)).tolist()]
+                links, n_pairs = pairs.indices.to_numpy(), len(pairs.dictionary)
+                held = pa.array(np.repeat(np.arange(len(texts)), n_links) * max(n_pairs, 1) + links).unique().to_numpy() % max(n_pairs, 1)
+                packed, ends = links.astype("<u4").tobytes(), (np.append(0, np.cumsum(n_links)) * 4).tolist()
+                columns = [batch.column(0)[part], *counts.T, n_links, digests, [packed[a:b] for a, b in zip(ends, ends[1:])]]
+                documents = pa.StructArray.from_arrays([pa.array(x, field.type) for x, field in zip(columns, kinds[-1])], fields=list(kinds[-1]))
+                for size, values in ((n_pairs, [np.arange(n_pairs), pairs.dictionary, np.bincount(held, minlength=n_pairs), None]),
+                                     (len(texts), [None, None, None, documents])):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(size, task)), *(
+                        pa.nulls(size, kind) if x is None else x if isinstance(x, pa.Array) else pa.array(x, kind)
+                        for x, kind in zip(values, kinds[1:]))], names=schema.names)
                 task += 1
-                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, kinds)], names=schema.names)
-
-    def finish(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            for held, (n_a, n_b, n_groups, n_links), digests, links, totals in zip(*(column.to_pylist() for column in batch.columns)):
-                links = np.frombuffer(links, "<u4")
-                documents, best = np.zeros((2, len(totals or []) + 1), np.int64)
-                for place, number, is_best in map(dict.values, totals or []):
-                    documents[place], best[place] = number, is_best
-                ends = np.append(0, np.cumsum(n_links))
-                n_best, count_sum = (np.diff(np.append(0, np.cumsum(x[links]))[ends]) for x in (best, documents))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(held, kinds[1].value_type), *(pa.array(x, pa.int64()) for x in (n_a, n_b, n_groups, n_links)),
-                     pa.array(digests, pa.string()), pa.array(n_best), pa.array(count_sum)], names=out.names)
 
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").cast("string"))
     kinds = [field.type for field in to_arrow_schema(schema)]
     runs = stored(rows.mapInArrow(find, schema), "aligned-texts")
-    sent = runs.select("run", F.posexplode(F.arrays_zip("pairs", "documents")).alias("place", "x")).select("run", "place", "x.*")
+    sent = runs.where("place IS NOT NULL").drop("document")
     pairs = sent.groupBy("pairs").agg(F.sum("documents").alias("documents"))
     first_id = F.shiftright("pairs", 32)
     best = pairs.groupBy(first_id.alias("a")).agg(F.max("documents").alias("most"))
     pairs = stored(pairs.withColumn("a", first_id).join(best, "a").select(
         "a", F.col("pairs").bitwiseAND(0xFFFFFFFF).alias("b"), "documents", (F.col("documents") == F.col("most")).alias("is_best"),
         "pairs"), "id-pairs")
-    totals = sent.select("run", "place", "pairs").join(pairs, "pairs").groupBy("run").agg(
-        F.collect_list(F.struct("place", "documents", "is_best")).alias("totals"))
-    out = T.StructType([T.StructField("id", id_type), *T.StructType.fromDDL(f"{_COUNTS}, n_best long, count_sum long")])
-    aligned = runs.select("run", "ids", "counts", "digests", "links").join(totals, "run", "left").drop("run").mapInArrow(finish, out)
+    totals = sent.select("run", "place", "pairs").join(pairs, "pairs").select(
+        (F.col("run") * 2).alias("step"), "place", (F.col("documents") * 2 + F.col("is_best").cast("long")).alias("total"))
+    texts = runs.where("place IS NULL").select((F.col("run") * 2 + 1).alias("step"), "document")
+    aligned = (totals.unionByName(texts, allowMissingColumns=True).repartition(F.shiftright("step", 1)).sortWithinPartitions("step")
+               .mapInArrow(lambda batches: finished_runs(batches, out.names), out))
     return aligned, pairs.drop("pairs")
 
 

@@ -7,10 +7,12 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.token_alignment import FIRST, SECOND, align_documents, byte_characters
+from ledgerlake.llm.token_alignment import FIRST, SECOND, align_documents, byte_characters, finished_runs
 
 TEXTS = ["it's  a\n\n test \t of 123  things ", "<|endoftext|> <s> inside <0x0A>", "a\xa0  b　 c", " ", "", None, "x" * 700, "ünï 😀 çà",
          "!!\x0b ?? \x1c ..", "\r\n a \r\n", "don't 'salad", "  a  b ", "a▁b c", "a\x00b", "a \n", "a\n  b\n \n c  ", "same text here", "same text here"]
@@ -78,3 +80,27 @@ def test_tables_without_tokens(spark, tokenizers):
     aligned, pairs = align_documents(docs, *tokenizers[0])
     assert [tuple(row) for row in aligned.collect()] == [(1, 0, 0, 0, 0, "", 0, 0)] * 2 and pairs.count() == 0
     assert align_documents(docs.where(F.lit(False)), *tokenizers[0])[0].count() == 0
+
+
+def test_runs_are_finished_one_at_a_time():
+    kind = pa.struct({"id": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64(),
+                      "groups_sha256": pa.string(), "links": pa.binary()})
+    rows, taken = [], 0
+    for run in range(50):  # pair p of a run is in p + run documents, and best if p is odd
+        rows += [(2 * run, place, 2 * (place + run) + place % 2, None) for place in (2, 0, 1)]
+        rows += [(2 * run + 1, None, None, (10 * run + i, 1, 1, 1, len(links), "", np.array(links, "<u4").tobytes()))
+                 for i, links in enumerate([[0, 1, 1, 2], [], [2]])]
+
+    def batches():
+        nonlocal taken
+        for start in range(0, len(rows), 4):
+            taken += 1
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
+                zip(*rows[start:start + 4]), [pa.int64()] * 3 + [kind])], names=["step", "place", "total", "document"])
+
+    found = {}
+    names = ["id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
+    for batch in finished_runs(batches(), names):
+        found |= {row["id"]: (row["n_best"], row["count_sum"]) for row in batch.to_pylist()}
+        assert taken <= max(found) // 10 * 6 // 4 + 2
+    assert found == {10 * run + i: x for run in range(50) for i, x in enumerate([(2, 4 + 4 * run), (0, 0), (0, 2 + run)])}
