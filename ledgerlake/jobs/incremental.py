@@ -9,6 +9,7 @@ fails leaves gold and its record as they were, so the next run finds the same mo
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs.refresh import load_time_text, store_budget, stored_marts
 from ledgerlake.jobs.silver import report_date
+from ledgerlake.operators.cdc import EVENT_ID
 from ledgerlake.operators.conform import (ACCOUNTS_PAYABLE, ACCOUNTS_RECEIVABLE, BUDGET_PLAN, CUSTOMERS, GENERAL_LEDGER,
                                           SPECS, TRANSACTIONS, VENDORS, TableSpec)
 from ledgerlake.session import work_path
@@ -45,20 +47,27 @@ def mart_month(mart: str, columns: list[str]) -> Column:
     return F.concat(F.col("fiscal_year").cast("string"), F.lit("-"), F.lpad(period.cast("string"), 2, "0"))
 
 
-def differing_rows(spark: SparkSession, root: str, spec: TableSpec, since: int) -> DataFrame:
-    """Rows of a silver table that are in version ``since`` or in the current one, but not in both."""
+def differing_rows(spark: SparkSession, root: str, spec: TableSpec, since: int, columns: list[str]) -> DataFrame:
+    """``columns`` of the silver rows that are in version ``since`` or in the current one, but not in both.
+
+    A row made from a change event is told by the event's position and labels, so its
+    other columns are not read.
+    """
     path = f"{root}/silver/{spec.name}"
     old, new = published(spark, path, since)["events"], published(spark, path)["events"]
     sides = [read_folders(spark, table, [x for x in table["folders"] if x not in other["folders"]]).drop("_quarantined_at")
              for table, other in ((old, new), (new, old))]
+    if set(EVENT_ID) <= set(sides[0].columns):
+        told_by = dict.fromkeys([*EVENT_ID, "_is_rejected", "_error_type", "_error_column", *columns])
+        sides = [side.select(*told_by) for side in sides]
     both = sides[0].withColumn("_side", F.lit(-1)).unionByName(sides[1].withColumn("_side", F.lit(1)))
-    return both.groupBy(*sides[0].columns).agg(F.sum("_side").alias("_side")).where("_side <> 0").drop("_side")
+    return both.groupBy(*sides[0].columns).agg(F.sum("_side").alias("_side")).where("_side <> 0").select(*columns)
 
 
 def touched_mart_months(spark: SparkSession, root: str, since: dict[str, int]) -> dict[str, list | None]:
     """Per mart the months that can differ from those built from the versions ``since``; None for all of them."""
-    def differing(spec: TableSpec) -> DataFrame:
-        return differing_rows(spark, root, spec, since[spec.name])
+    def differing(spec: TableSpec, *columns: str) -> DataFrame:
+        return differing_rows(spark, root, spec, since[spec.name], list(columns))
 
     def months(mart: str, *rows: DataFrame) -> list:
         each = [df.select(mart_month(mart, df.columns).alias("month")) for df in rows]
@@ -67,16 +76,16 @@ def touched_mart_months(spark: SparkSession, root: str, since: dict[str, int]) -
     if not since:
         return dict.fromkeys(MART_KEYS)
     period = ["posting_month", "fiscal_year", "fiscal_period"]
-    documents = differing(GENERAL_LEDGER).select("txn_id").distinct()
-    headers = differing(TRANSACTIONS).select(*period).unionByName(
+    documents = differing(GENERAL_LEDGER, "txn_id").distinct()
+    headers = differing(TRANSACTIONS, *period).unionByName(
         stored_events(spark, root, TRANSACTIONS).join(documents, "txn_id", "left_semi").select(*period)).distinct().persist()
     out = {mart: months(mart, headers) for mart in ("revenue_by_product", "gl_trial_balance", "cash_flow_summary", "budget_vs_actual")}
     headers.unpersist()
-    out["budget_vs_actual"] += months("budget_vs_actual", differing(BUDGET_PLAN).select("fiscal_year", "month"))
+    out["budget_vs_actual"] += months("budget_vs_actual", differing(BUDGET_PLAN, "fiscal_year", "month"))
     for mart, items, partners in (("ar_aging", ACCOUNTS_RECEIVABLE, CUSTOMERS), ("ap_aging", ACCOUNTS_PAYABLE, VENDORS)):
-        changed = differing(partners).select(partners.key).distinct()
+        changed = differing(partners, partners.key).distinct()
         theirs = stored_events(spark, root, items).join(changed, partners.key, "left_semi")
-        out[mart] = months(mart, differing(items), theirs)
+        out[mart] = months(mart, differing(items, "invoice_month"), theirs)
     return out
 
 
@@ -131,9 +140,14 @@ def incremental_gold_refresh(spark: SparkSession, folder: str, cutoff: str = CUT
     root, now = root or work_path(spark, "incremental-gold"), now or load_time_text()
     store_budget(spark, folder, root)
     early = F.coalesce(F.col("kafka_timestamp") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(True))
+
+    def add(spec: TableSpec, batch: int, arrived: Column) -> None:
+        process_batch(spark, read_changes(spark, folder, spec.name).where(arrived), batch, spec, root, report_date(as_of), now)
+        merge_batches(spark, root, spec)
+
     for batch, arrived in enumerate((early, ~early)):
-        for spec in SPECS.values():
-            process_batch(spark, read_changes(spark, folder, spec.name).where(arrived), batch, spec, root, report_date(as_of), now)
-            merge_batches(spark, root, spec)
+        # The tables do not depend on each other, so small ones fill the gaps of large ones.
+        with ThreadPoolExecutor(len(SPECS)) as pool:
+            list(pool.map(lambda spec: add(spec, batch, arrived), SPECS.values()))
         report = update_marts(spark, root, now)
     return report
